@@ -1,0 +1,186 @@
+"""Runnable jobs: each takes a Spark session and the folder holding the catalog tables.
+
+Every job reads the command logs and prior tables with their declared schemas, runs on Spark,
+writes the datasets its purpose names (changelogs, tables, quarantines) into a fresh store under
+the shared folder, and returns its result as a DataFrame.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyfold.operators.create_if_absent import changelog_of
+from keyfold.operators.scan import DEFAULT_ROWS_PER_BUCKET, Buckets
+from keyfold.operators.tables import latest_by_key
+from keyfold.plans import catalog as cat
+from keyfold.plans import views
+from keyfold.sources import logs
+from keyfold.sources.store import Store
+
+
+def catalog_inputs(spark: SparkSession, data_dir: str, *, prior: bool = True) -> cat.CatalogInputs:
+    """The three command logs and, unless ``prior`` is false, the three prior tables."""
+    def p(e: str):
+        return logs.read_prior(spark, data_dir, e) if prior else None
+
+    return cat.CatalogInputs(
+        brand_commands=logs.read_commands(spark, data_dir, "brand"),
+        category_commands=logs.read_commands(spark, data_dir, "category"),
+        product_commands=logs.read_commands(spark, data_dir, "product"),
+        prior_brands=p("brand"),
+        prior_categories=p("category"),
+        prior_products=p("product"),
+    )
+
+
+def buckets_for(inputs: cat.CatalogInputs, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
+    return Buckets.measure(inputs.commands(), "seq", rows_per_bucket)
+
+
+def run_and_store(inputs: cat.CatalogInputs, store: Store, buckets: Buckets, batch_id: int = 0) -> cat.CatalogResult:
+    """Run the catalog, append the three changelogs as batch ``batch_id`` and write the tables."""
+    written: dict[str, DataFrame] = {}
+
+    def materialize(name: str, df: DataFrame) -> DataFrame:
+        entity = name.split("_", 1)[0]
+        store.append_changelog(entity, df, batch_id)
+        out = store.spark.read.parquet(store.path("changelog", entity, f"batch_id={batch_id}"))
+        written[entity] = out
+        return out
+
+    result = cat.run_catalog(inputs, buckets, materialize)
+    tables = {
+        "brand": store.write_table("brand", result.brand_table, batch_id),
+        "category": store.write_table("category", result.category_table, batch_id),
+        "product": store.write_table("product", result.product_table, batch_id),
+    }
+    return cat.CatalogResult(
+        brand_changelog=written["brand"],
+        category_changelog=written["category"],
+        product_changelog=written["product"],
+        brand_table=tables["brand"],
+        category_table=tables["category"],
+        product_table=tables["product"],
+    )
+
+
+def _catalog(spark: SparkSession, data_dir: str, name: str) -> cat.CatalogResult:
+    inputs = catalog_inputs(spark, data_dir)
+    store = Store.new_run(spark, name)
+    return run_and_store(inputs, store, buckets_for(inputs))
+
+
+# Changelogs -------------------------------------------------------------------------------------
+
+def brand_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand commands validated into a changelog (create if absent, forward deletes)."""
+    inputs = catalog_inputs(spark, data_dir)
+    store = Store.new_run(spark, "brand_changelog")
+    log = changelog_of(cat.brand_decisions(inputs, buckets_for(inputs)))
+    store.append_changelog("brand", log)
+    return views.changelog_view("brand", store.changelog("brand").drop("batch_id"))
+
+
+def category_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category commands validated into a changelog under ``name:parent``."""
+    inputs = catalog_inputs(spark, data_dir)
+    store = Store.new_run(spark, "category_changelog")
+    log = changelog_of(cat.category_decisions(inputs, buckets_for(inputs)))
+    store.append_changelog("category", log)
+    return views.changelog_view("category", store.changelog("category").drop("batch_id"))
+
+
+def product_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted product changes: updates, creates and forwarded deletes."""
+    result = _catalog(spark, data_dir, "product_changelog")
+    return views.changelog_view("product", result.product_changelog)
+
+
+def product_creates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the product changelog made by the create branch."""
+    log = product_changelog(spark, data_dir)
+    return log.where(~F.col("deleted") & (F.col("status") == cat.CREATED))
+
+
+def product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the product changelog made by the update branch."""
+    return product_changelog(spark, data_dir).where(F.col("status") == cat.UPDATED)
+
+
+def product_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product tombstones, one per delete command."""
+    pc = logs.read_commands(spark, data_dir, "product")
+    return cat.product_deletes(pc).dropDuplicates(["seq"])
+
+
+def merge_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Union of the create, update and delete branches: the product changelog."""
+    log = product_changelog(spark, data_dir)
+    creates = log.where(~F.col("deleted") & (F.col("status") == cat.CREATED))
+    updates = log.where(~F.col("deleted") & (F.col("status") == cat.UPDATED))
+    deletes = log.where(F.col("deleted"))
+    return creates.unionByName(updates).unionByName(deletes)
+
+
+# Enrichment -------------------------------------------------------------------------------------
+
+def _reference_logs(spark: SparkSession, data_dir: str, name: str):
+    inputs = catalog_inputs(spark, data_dir)
+    buckets = buckets_for(inputs)
+    store = Store.new_run(spark, name)
+    brand_log = store.materialize("brand_changelog", changelog_of(cat.brand_decisions(inputs, buckets)))
+    category_log = store.materialize("category_changelog", changelog_of(cat.category_decisions(inputs, buckets)))
+    return inputs, buckets, store, brand_log, category_log
+
+
+def product_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product upserts passing the brand and category checks, with stored references embedded."""
+    inputs, buckets, _, brand_log, category_log = _reference_logs(spark, data_dir, "product_enriched")
+    enriched = cat.enrich_products(cat.product_upserts(inputs.product_commands), brand_log, category_log, inputs, buckets)
+    return enriched.select(
+        "seq",
+        F.col("value.id").alias("id"),
+        F.col("value.name").alias("name"),
+        F.col("value.status").alias("status"),
+        *stored_reference_columns(),
+    )
+
+
+def stored_reference_columns(brand: bool = True, category: bool = True) -> list:
+    """Flat columns of the stored brand and category a lookup found."""
+    out = []
+    if brand:
+        out += [F.col(f"brand.{f}").alias(f"brand_{f}") for f in ("name", "picture", "status")]
+    if category:
+        out += [F.col(f"category.{f}").alias(f"category_{f}") for f in ("name", "parent", "status")]
+    return out
+
+
+# Tables -----------------------------------------------------------------------------------------
+
+def brand_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current brand table."""
+    inputs = catalog_inputs(spark, data_dir)
+    store = Store.new_run(spark, "brand_table")
+    log = store.materialize("brand_changelog", changelog_of(cat.brand_decisions(inputs, buckets_for(inputs))))
+    return views.table_view("brand", store.write_table("brand", latest_by_key(log, initial=inputs.prior_brands)))
+
+
+def category_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current category table."""
+    inputs = catalog_inputs(spark, data_dir)
+    store = Store.new_run(spark, "category_table")
+    log = store.materialize("category_changelog", changelog_of(cat.category_decisions(inputs, buckets_for(inputs))))
+    return views.table_view("category", store.write_table("category", latest_by_key(log, initial=inputs.prior_categories)))
+
+
+def product_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current product table."""
+    return views.table_view("product", _catalog(spark, data_dir, "product_table").product_table)
+
+
+def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch job: three changelogs written, three current tables returned as one frame."""
+    r = _catalog(spark, data_dir, "catalog_snapshot")
+    return views.catalog_view(r.brand_table, r.category_table, r.product_table)
