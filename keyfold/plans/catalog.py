@@ -163,8 +163,9 @@ def derived_id(value: Column | None = None) -> Column:
 def branch_attempts(enriched: DataFrame) -> DataFrame:
     """Each enriched command twice: an update attempt under its id and a create attempt under its derived id.
 
-    Columns: ``seq, branch, sub, key, value`` where ``value`` is already stamped for its branch
-    (UPDATED, or CREATED with the derived id); ``sub`` orders the two attempts of one command.
+    Columns: ``seq, branch, sub, key, value, command_status`` where ``value`` is already stamped
+    for its branch (UPDATED, or CREATED with the derived id), ``command_status`` is the status the
+    command arrived with, and ``sub`` orders the two attempts of one command.
     """
     d = derived_id()
     pair = F.array(
@@ -181,7 +182,9 @@ def branch_attempts(enriched: DataFrame) -> DataFrame:
             F.col("value").withField("id", d).withField("status", F.lit(CREATED)).alias("value"),
         ),
     )
-    return enriched.select("seq", F.explode(pair).alias("a")).select("seq", "a.*")
+    return enriched.select("seq", F.explode(pair).alias("a"), F.col("value.status").alias("command_status")).select(
+        "seq", "a.*", "command_status"
+    )
 
 
 def product_existence(
@@ -201,7 +204,7 @@ def product_existence(
         "key",
         F.lit(None).cast(attempts.schema["value"].dataType).alias("value"),
     )
-    rows = attempts.unionByName(dels)
+    rows = attempts.drop("command_status").unionByName(dels)
     init = None
     if prior_products is not None:
         init = prior_products.select("key", F.lit(True).alias("present"))
