@@ -21,12 +21,14 @@ def fold(text: str | None) -> str:
     return " ".join(unicodedata.normalize("NFC", text).casefold().split())
 
 
-@pandas_udf("string")
-def _fold_series(s: pd.Series) -> pd.Series:
-    return s.map(fold)
+def folded_text(c: Column | str) -> Column:
+    """``fold`` of each value as a column.
 
+    The UDF is built here, so its code travels with the task and executors need not have this
+    package installed.
+    """
+    def fold_series(s: pd.Series) -> pd.Series:
+        return s.map(lambda x: " ".join(unicodedata.normalize("NFC", "" if x is None else x).casefold().split()))
 
-def folded_text(c: Column | str) -> Column:
-    """``fold`` of ``coalesce(c, '')`` as a column."""
     c = F.col(c) if isinstance(c, str) else c
-    return _fold_series(c)
+    return pandas_udf(fold_series, "string")(c)

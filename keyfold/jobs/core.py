@@ -65,6 +65,13 @@ def run_and_store(inputs: cat.CatalogInputs, store: Store, buckets: Buckets, bat
     )
 
 
+def catalog_of(spark: SparkSession, inputs: cat.CatalogInputs, name: str) -> DataFrame:
+    """Run the catalog on given command logs, store its outputs, and return the final tables."""
+    store = Store.new_run(spark, name)
+    r = run_and_store(inputs, store, buckets_for(inputs))
+    return views.catalog_view(r.brand_table, r.category_table, r.product_table)
+
+
 def _catalog(spark: SparkSession, data_dir: str, name: str) -> cat.CatalogResult:
     inputs = catalog_inputs(spark, data_dir)
     store = Store.new_run(spark, name)

@@ -50,9 +50,20 @@ def stream_declared(spark: SparkSession, path: str, declared: StructType, fmt: s
     reader = spark.readStream.format(fmt).schema(declared)
     for k, v in options.items():
         reader = reader.option(k, v)
+    if _is_file(spark, path):
+        # a file source watches folders: watch the file's folder, matching only this file
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("basePath", parent).load(f"{parent}/{name[:-1]}[{name[-1]}]")
     return reader.load(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
