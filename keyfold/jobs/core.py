@@ -191,3 +191,51 @@ def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch job: three changelogs written, three current tables returned as one frame."""
     r = _catalog(spark, data_dir, "catalog_snapshot")
     return views.catalog_view(r.brand_table, r.category_table, r.product_table)
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------------------
+# Create-if-absent as one window per key: the last of {delete -> 'A', PENDING upsert -> 'C'}
+# before each command, the prior row's status, and whether any command came before.
+
+def _create_if_absent_sql(commands: str, prior: str, key_expr: str, fields: list[str]) -> str:
+    cols = ", ".join(
+        f"CASE WHEN tomb THEN NULL WHEN gated_prior THEN v0.{f} ELSE value.{f} END AS {f}" if f != "status"
+        else "CASE WHEN tomb THEN NULL ELSE 'CREATED' END AS status"
+        for f in fields
+    )
+    return f"""
+WITH cmd AS (SELECT DISTINCT seq, key, value FROM {commands}),
+ev AS (
+  SELECT seq, CASE WHEN value IS NULL THEN key ELSE {key_expr} END AS k, value, value IS NULL AS tomb
+  FROM cmd WHERE value IS NOT NULL OR key IS NOT NULL
+),
+scan AS (
+  SELECT ev.*, p.value AS v0,
+    last_value(CASE WHEN tomb THEN 'A' WHEN ev.value.status = 'PENDING' THEN 'C' END IGNORE NULLS)
+      OVER (PARTITION BY k ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_mode,
+    count(*) OVER (PARTITION BY k ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM ev LEFT JOIN {prior} p ON p.key = ev.k
+),
+decided AS (
+  SELECT *,
+    last_mode IS NULL AND v0 IS NOT NULL AND v0.status = 'PENDING' AND earlier = 0 AS gated_prior,
+    coalesce(last_mode, CASE WHEN v0 IS NULL THEN 'A' ELSE 'C' END) AS mode
+  FROM scan
+)
+SELECT seq, k AS key, tomb AS deleted, {cols}
+FROM decided
+WHERE tomb OR gated_prior OR (mode = 'A' AND value.status = 'PENDING')
+"""
+
+
+BRAND_CHANGELOG_SQL = _create_if_absent_sql(
+    "brand_commands", "prior_brands", "coalesce(value.name, '')", ["name", "picture", "status"]
+)
+CATEGORY_CHANGELOG_SQL = _create_if_absent_sql(
+    "category_commands", "prior_categories", "coalesce(value.name, '') || ':' || coalesce(value.parent, '')",
+    ["name", "parent", "status"],
+)
+
+PRODUCT_DELETES_SQL = """
+SELECT DISTINCT seq, key FROM product_commands WHERE value IS NULL AND key IS NOT NULL
+"""

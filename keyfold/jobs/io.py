@@ -69,20 +69,19 @@ def catalog_upload_import(spark: SparkSession, data_dir: str) -> DataFrame:
         last = m if last is None or (m is not None and m > last) else last
     numbered = store.materialize("commands", uploads.with_seq(uploads.published(classified), (last or 0) + 1))
     generated = uploads.command_logs(numbered)
+    written = {}
     for entity, log in generated.items():
-        log.write.mode("overwrite").parquet(store.path("commands", entity, "batch_id=0"))
+        path = store.path("commands", entity, "batch_id=0")
+        log.write.mode("overwrite").parquet(path)
+        written[entity] = spark.read.parquet(path)
     inputs = cat.CatalogInputs(
-        brand_commands=spark.read.parquet(store.path("commands", "brand")),
-        category_commands=spark.read.parquet(store.path("commands", "category")),
-        product_commands=spark.read.parquet(store.path("commands", "product")),
+        brand_commands=written["brand"],
+        category_commands=written["category"],
+        product_commands=written["product"],
         prior_brands=existing.prior_brands,
         prior_categories=existing.prior_categories,
         prior_products=existing.prior_products,
     )
-    inputs = cat.CatalogInputs(*(df.drop("batch_id") if "batch_id" in df.columns else df for df in (
-        inputs.brand_commands, inputs.category_commands, inputs.product_commands,
-        inputs.prior_brands, inputs.prior_categories, inputs.prior_products,
-    )))
     r = run_and_store(inputs, store, Buckets.measure([numbered], "seq"))
     return views.catalog_view(r.brand_table, r.category_table, r.product_table)
 
@@ -110,3 +109,27 @@ def changelog_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     store.append_changelog("brand", log, batch_id=0)
     store.append_changelog("brand", log, batch_id=0)
     return views.changelog_view("brand", store.changelog("brand").drop("batch_id"))
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------------------
+
+PUBLISHED_UPLOAD_COMMANDS_SQL = """
+WITH n AS (
+  SELECT *, lower(regexp_replace(entity, '^\\s+|\\s+$', '', 'g')) AS e,
+            lower(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS a
+  FROM catalog_uploads
+)
+SELECT upload_id, received, e AS entity,
+  CASE WHEN a = 'delete' THEN key END AS key,
+  a = 'delete' AS deleted,
+  CASE WHEN a = 'upsert' THEN 'PENDING' END AS status,
+  CASE WHEN a = 'upsert' AND e = 'product' THEN product_id END AS id,
+  CASE WHEN a = 'upsert' THEN name END AS name,
+  CASE WHEN a = 'upsert' AND e = 'category' THEN parent END AS parent,
+  CASE WHEN a = 'upsert' AND e = 'brand' THEN picture END AS picture,
+  CASE WHEN a = 'upsert' AND e = 'product' THEN brand END AS brand_name,
+  CASE WHEN a = 'upsert' AND e = 'product' THEN category END AS category_name,
+  CASE WHEN a = 'upsert' AND e = 'product' THEN category_parent END AS category_parent
+FROM n
+WHERE e IN ('brand', 'category', 'product') AND (a = 'upsert' OR (a = 'delete' AND key IS NOT NULL))
+"""

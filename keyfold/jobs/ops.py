@@ -183,3 +183,63 @@ def require_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched PENDING commands whose derived id is not yet a product."""
     d = _branch_decisions(spark, data_dir, "require_absent")
     return d.where((F.col("branch") == "create") & F.col("accepted")).select("seq", "key")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) -------------------
+
+PRODUCT_UPSERTS_SQL = """
+SELECT seq, key, value.id AS id, value.name AS name, value.status AS status
+FROM product_commands WHERE value IS NOT NULL
+"""
+
+BRAND_DELETES_SQL = """
+SELECT seq, key FROM brand_commands WHERE value IS NULL AND key IS NOT NULL
+"""
+
+PRODUCTS_BY_BRAND_SQL = """
+SELECT seq, coalesce(value.brand.name, '') AS key, value.name AS name
+FROM product_commands WHERE value IS NOT NULL
+"""
+
+CATEGORIES_BY_IDENTITY_SQL = """
+SELECT seq, coalesce(value.name, '') || ':' || coalesce(value.parent, '') AS key,
+       value.name AS name, value.parent AS parent
+FROM category_commands WHERE value IS NOT NULL
+"""
+
+# uid(s): hex MD5 of s laid out 8-4-4-4-12 with version nibble 3 and variant nibble in 8..b.
+_UID = """(substr(md5(S), 1, 8) || '-' || substr(md5(S), 9, 4) || '-3' || substr(md5(S), 14, 3) || '-'
+  || translate(substr(md5(S), 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || substr(md5(S), 18, 3)
+  || '-' || substr(md5(S), 21, 12))"""
+
+PRODUCTS_BY_DERIVED_ID_SQL = f"""
+SELECT seq, {_UID.replace('S', "(coalesce(value.name, '') || ':' || coalesce(value.brand.name, ''))")} AS key,
+       value.name AS name, value.brand.name AS brand_name
+FROM product_commands WHERE value IS NOT NULL
+"""
+
+DERIVED_PRODUCT_IDS_SQL = f"""
+SELECT name, brand_name, {_UID.replace('S', "(name || ':' || brand_name)")} AS uid
+FROM (SELECT DISTINCT coalesce(value.name, '') AS name, coalesce(value.brand.name, '') AS brand_name
+      FROM product_commands WHERE value IS NOT NULL)
+"""
+
+LATEST_PRODUCT_COMMAND_BY_KEY_SQL = """
+SELECT key, seq, value.id AS id, value.name AS name, value.status AS status
+FROM (SELECT key, seq, value, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
+      FROM product_commands WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+PRODUCT_COMMAND_ENVELOPE_SQL = """
+SELECT seq, ts, key, value IS NOT NULL AS has_value, value.name AS name FROM product_commands
+"""
+
+SNAPSHOT_ENRICHED_PRODUCTS_SQL = """
+SELECT p.seq, p.value.id AS id, p.value.name AS name, p.value.status AS status,
+       b.value.name AS brand_name, b.value.picture AS brand_picture, b.value.status AS brand_status,
+       c.value.name AS category_name, c.value.parent AS category_parent, c.value.status AS category_status
+FROM (SELECT DISTINCT seq, value FROM product_commands WHERE value IS NOT NULL) p
+JOIN prior_brands b ON b.key = coalesce(p.value.brand.name, '')
+JOIN prior_categories c ON c.key = coalesce(p.value.category.name, '') || ':' || coalesce(p.value.category.parent, '')
+"""

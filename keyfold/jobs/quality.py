@@ -211,3 +211,53 @@ def distinct_product_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     pc = logs.read_commands(spark, data_dir, "product").where(F.col("value").isNotNull())
     keyed = pc.select(brand_key(F.col("value.brand")).alias("brand_name"), or_empty(F.col("value.name")).alias("name"))
     return keyed.groupBy("brand_name").agg(F.approx_count_distinct("name", 0.01).cast("double").alias("products"))
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------------------
+
+_ALL_COMMANDS = """
+  SELECT 'brand' AS entity, seq, ts, key, value IS NOT NULL AS has_value, value.status AS status FROM brand_commands
+  UNION ALL
+  SELECT 'category', seq, ts, key, value IS NOT NULL, value.status FROM category_commands
+  UNION ALL
+  SELECT 'product', seq, ts, key, value IS NOT NULL, value.status FROM product_commands
+"""
+
+COMMAND_COPIES_SQL = f"""
+SELECT entity, seq, any_value(ts) AS ts, any_value(key) AS key, any_value(has_value) AS has_value,
+       count(*) AS copies
+FROM ({_ALL_COMMANDS}) GROUP BY entity, seq
+"""
+
+INERT_COMMANDS_SQL = f"""
+SELECT DISTINCT entity, seq,
+  CASE WHEN NOT has_value AND key IS NULL THEN 'null_record' ELSE 'not_pending' END AS reason
+FROM ({_ALL_COMMANDS})
+WHERE (NOT has_value AND key IS NULL)
+   OR (entity = 'product' AND has_value AND (status IS NULL OR status <> 'PENDING'))
+"""
+
+LOG_ORDER_PROBLEMS_SQL = """
+WITH s AS (
+  SELECT DISTINCT 'brand' AS entity, seq FROM brand_commands
+  UNION ALL SELECT DISTINCT 'category', seq FROM category_commands
+  UNION ALL SELECT DISTINCT 'product', seq FROM product_commands
+),
+v AS (
+  SELECT seq FROM (SELECT DISTINCT seq, ts, key, value FROM brand_commands) GROUP BY seq HAVING count(*) > 1
+  UNION SELECT seq FROM (SELECT DISTINCT seq, ts, key, value FROM category_commands) GROUP BY seq HAVING count(*) > 1
+  UNION SELECT seq FROM (SELECT DISTINCT seq, ts, key, value FROM product_commands) GROUP BY seq HAVING count(*) > 1
+)
+SELECT seq, 'shared' AS problem FROM s GROUP BY seq HAVING count(*) > 1
+UNION ALL
+SELECT seq, 'conflict' FROM v
+"""
+
+CATEGORY_KEY_COLLISIONS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT coalesce(value.name, '') AS name, coalesce(value.parent, '') AS parent
+  FROM (SELECT value FROM category_commands WHERE value IS NOT NULL UNION ALL SELECT value FROM prior_categories)
+),
+keyed AS (SELECT name || ':' || parent AS key, name, parent FROM pairs)
+SELECT key, name, parent FROM keyed WHERE key IN (SELECT key FROM keyed GROUP BY key HAVING count(*) > 1)
+"""
