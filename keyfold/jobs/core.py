@@ -43,6 +43,8 @@ def run_and_store(inputs: cat.CatalogInputs, store: Store, buckets: Buckets, bat
     written: dict[str, DataFrame] = {}
 
     def materialize(name: str, df: DataFrame) -> DataFrame:
+        if not name.endswith("_changelog"):
+            return store.materialize(f"{name}/batch_id={batch_id}", df)
         entity = name.split("_", 1)[0]
         store.append_changelog(entity, df, batch_id)
         out = store.spark.read.parquet(store.path("changelog", entity, f"batch_id={batch_id}"))

@@ -200,8 +200,8 @@ def hot_lookup_keys(spark: SparkSession, data_dir: str, min_share: float = 0.007
     """Brand names holding at least ``min_share`` of product upserts (HyperLogLog counts)."""
     pc = logs.read_commands(spark, data_dir, "product").where(F.col("value").isNotNull())
     keyed = pc.select(brand_key(F.col("value.brand")).alias("brand_name"), "seq")
-    total = keyed.agg(F.approx_count_distinct("seq", 0.005).alias("n")).first()["n"]
-    per_brand = keyed.groupBy("brand_name").agg(F.approx_count_distinct("seq", 0.005).alias("c"))
+    total = keyed.agg(F.approx_count_distinct("seq", 0.02).alias("n")).first()["n"]
+    per_brand = keyed.groupBy("brand_name").agg(F.approx_count_distinct("seq", 0.02).alias("c"))
     shares = per_brand.select("brand_name", (F.col("c") / F.lit(max(total, 1))).cast("double").alias("share"))
     return shares.where(F.col("share") >= min_share)
 

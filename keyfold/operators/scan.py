@@ -35,9 +35,14 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 @dataclass(frozen=True)
 class Buckets:
-    """Width of the order-column ranges a scan splits keys into."""
+    """Width of the order-column ranges a scan splits keys into.
+
+    ``single`` marks an input small enough (at most ``rows_per_bucket`` rows) that no key can be
+    large; scans then use one window per key instead of the bucketed plan.
+    """
 
     width: int
+    single: bool = False
 
     @staticmethod
     def measure(
@@ -62,10 +67,10 @@ class Buckets:
     @staticmethod
     def from_stats(lo: int | None, hi: int | None, n: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
         if not n or lo is None or hi is None:
-            return Buckets(1)
+            return Buckets(1, single=True)
         span = int(hi) - int(lo) + 1
         width = -(-span * max(1, rows_per_bucket) // n)
-        return Buckets(int(max(1, min(width, (1 << 62)))))
+        return Buckets(int(max(1, min(width, (1 << 62)))), single=n <= rows_per_bucket)
 
     def of(self, column: str) -> Column:
         """Bucket of each row: integer division, monotone in the order column."""
@@ -101,6 +106,8 @@ def state_before(
     v = {n: f"__v_{n}" for n in names}
     c = {n: f"__c_{n}" for n in names}
     order_tuple = F.struct(*[F.col(o) for o in order])
+    if buckets.single:
+        return _state_before_one_window(events, keys, order, values, initial, dedupe)
 
     ev = events.select("*", *[values[n].alias(v[n]) for n in names]).withColumn("__b", buckets.of(order[0]))
 
@@ -132,3 +139,34 @@ def state_before(
         *[F.coalesce(F.last(v[n], ignorenulls=True).over(before), F.col(c[n])).alias(f"prev_{n}") for n in names],
     )
     return out.drop("__b", *v.values(), *c.values())
+
+
+def _state_before_one_window(
+    events: DataFrame,
+    keys: list[str],
+    order: list[str],
+    values: Mapping[str, Column],
+    initial: DataFrame | None,
+    dedupe: bool,
+) -> DataFrame:
+    """``state_before`` for inputs too small to hold a large key: one window per key.
+
+    Initial rows join the events with null order columns, so they sort first in their key.
+    """
+    names = list(values)
+    v = {n: f"__v_{n}" for n in names}
+    cols = events.columns
+    ev = events.select("*", *[values[n].alias(v[n]) for n in names], F.lit(False).alias("__init"))
+    if initial is not None:
+        init = initial.select(*keys, *[F.col(n).alias(v[n]) for n in names], F.lit(True).alias("__init"))
+        ev = ev.unionByName(init, allowMissingColumns=True)
+    order_tuple = F.struct(*[F.col(o) for o in order])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(o).asc_nulls_first() for o in order])
+    if dedupe:
+        first_copy = F.coalesce(F.lag(order_tuple).over(w) != order_tuple, F.lit(True)) | F.col("__init")
+        ev = ev.withColumn("__first", first_copy).where("__first").drop("__first")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    out = ev.select(
+        *cols, "__init", *[F.last(v[n], ignorenulls=True).over(before).alias(f"prev_{n}") for n in names]
+    )
+    return out.where(~F.col("__init")).drop("__init")

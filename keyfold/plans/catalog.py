@@ -132,6 +132,7 @@ def enrich_products(
     buckets: Buckets,
     *,
     keep_misses: bool = False,
+    materialize: Materialize = _same,
 ) -> DataFrame:
     """Brand check, then category check, as of each command.
 
@@ -143,6 +144,8 @@ def enrich_products(
     by_brand = lookup_brand(upserts, brand_changelog, inputs.prior_brands, buckets)
     if not keep_misses:
         by_brand = by_brand.where(F.col("brand").isNotNull())
+    # the category scan reads its input twice (bucket summary and scan): write it once
+    by_brand = materialize("product_brand_checked", by_brand)
     by_category = lookup_category(by_brand, category_changelog, inputs.prior_categories, buckets)
     if not keep_misses:
         by_category = by_category.where(F.col("category").isNotNull())
@@ -242,7 +245,7 @@ def run_catalog(
     brand_log = materialize("brand_changelog", changelog_of(brand_decisions(inputs, buckets)))
     category_log = materialize("category_changelog", changelog_of(category_decisions(inputs, buckets)))
     pending = product_upserts(inputs.product_commands).where(F.col("value").getField("status") == F.lit(PENDING))
-    enriched = enrich_products(pending, brand_log, category_log, inputs, buckets)
+    enriched = materialize("product_enriched", enrich_products(pending, brand_log, category_log, inputs, buckets, materialize=materialize))
     decisions = product_existence(
         branch_attempts(enriched), product_deletes(inputs.product_commands), inputs.prior_products, buckets
     )
@@ -290,7 +293,9 @@ def audit(inputs: CatalogInputs, buckets: Buckets, materialize: Materialize = _s
         .dropDuplicates(["seq"])
         .select(F.lit("product").alias("entity"), "seq", F.lit("deleted").alias("outcome"), "key")
     )
-    checked = enrich_products(product_upserts(pc), brand_log, category_log, inputs, buckets, keep_misses=True)
+    checked = enrich_products(
+        product_upserts(pc), brand_log, category_log, inputs, buckets, keep_misses=True, materialize=materialize
+    )
     checked = materialize("product_checks", checked)
     pending = F.col("value").getField("status") == F.lit(PENDING)
     early = checked.select(
