@@ -10,8 +10,9 @@ key may hold a large share of the log.  ``state_before`` therefore splits each k
 of the order column ("buckets"):
 
 1. every row gets ``bucket = order div width``;
-2. a partial aggregation gives, per (key, bucket), the last non-null value of each column;
-3. a window over those summaries (at most one row per key and bucket, plus one initial row per
+2. a partial aggregation over the rows that set a value gives, per (key, bucket), the last
+   non-null value of each column, and a hash aggregation lists the (key, bucket) pairs present;
+3. a window over those summaries (at most two rows per key and bucket, plus one initial row per
    key) carries the state into the start of each bucket;
 4. the rows are joined to their bucket's carried-in state and a window over (key, bucket)
    finishes the scan inside the bucket.
@@ -111,22 +112,35 @@ def state_before(
 
     ev = events.select("*", *[values[n].alias(v[n]) for n in names]).withColumn("__b", buckets.of(order[0]))
 
-    summary = ev.groupBy(*keys, "__b").agg(
-        *[F.max_by(F.col(v[n]), F.when(F.col(v[n]).isNotNull(), order_tuple)).alias(v[n]) for n in names]
+    # Which (key, bucket) pairs occur: a hash aggregation over every row, with a tiny output.
+    present = ev.select(*keys, "__b").distinct().select(
+        *keys, "__b", F.lit(0).alias("__kind"), *[F.lit(None).cast(ev.schema[v[n]].dataType).alias(v[n]) for n in names]
     )
+    # The last value per (key, bucket), over only the rows that set one (for lookups: the table's
+    # changes, not the requests).
+    setting = ev.where(F.greatest(*[F.col(v[n]).isNotNull() for n in names]) if len(names) > 1 else F.col(v[names[0]]).isNotNull())
+    summary = setting.groupBy(*keys, "__b").agg(
+        *[F.max_by(F.col(v[n]), F.when(F.col(v[n]).isNotNull(), order_tuple)).alias(v[n]) for n in names]
+    ).withColumn("__kind", F.lit(1))
+    marks = present.unionByName(summary)
     if initial is not None:
         init = initial.select(
             *keys,
             F.lit(None).cast("long").alias("__b"),
+            F.lit(1).alias("__kind"),
             *[F.col(n).alias(v[n]) for n in names],
         )
-        summary = summary.unionByName(init)
-    across = Window.partitionBy(*keys).orderBy(F.col("__b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
+        marks = marks.unionByName(init)
+    # A bucket's marker sorts before its own summary, so it carries only earlier buckets' state.
+    across = Window.partitionBy(*keys).orderBy(F.col("__b").asc_nulls_first(), "__kind").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carry = marks.select(
         *keys,
         "__b",
+        "__kind",
         *[F.last(v[n], ignorenulls=True).over(across).alias(c[n]) for n in names],
-    ).where(F.col("__b").isNotNull())
+    ).where(F.col("__kind") == 0).drop("__kind")
 
     joined = ev.join(carry, on=[*keys, "__b"], how="inner")
     inside = Window.partitionBy(*keys, "__b").orderBy(*order)
