@@ -142,7 +142,9 @@ def state_before(
         *[F.last(v[n], ignorenulls=True).over(across).alias(c[n]) for n in names],
     ).where(F.col("__kind") == 0).drop("__kind")
 
-    joined = ev.join(carry, on=[*keys, "__b"], how="inner")
+    # A sort-merge join shuffles the rows once on (key, bucket); the window below reuses that
+    # partitioning, so a key's buckets stay spread over tasks whatever the sides' sizes.
+    joined = ev.join(carry.hint("merge"), on=[*keys, "__b"], how="inner")
     inside = Window.partitionBy(*keys, "__b").orderBy(*order)
     if dedupe:
         first_copy = F.coalesce(F.lag(order_tuple).over(inside) != order_tuple, F.lit(True))
