@@ -1,5 +1,6 @@
 """Strict decoding of raw records, and the encode/decode round trip."""
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -83,3 +84,69 @@ def test_table_export_decodes_to_the_stored_values(spark):
     got = sorted((r["key_text"], r["name"], r["brand_name"], r["category_parent"]) for r in decoded.collect())
     want = sorted((r["key"], r["name"], r["brand_name"], r["category_parent"]) for r in table.collect())
     assert got == want
+
+
+def python_decode(r):
+    """A strict decoder written with the json module: the brute-force version of ``codec.decode``."""
+    import json
+
+    strings = {"in-brands": ["name", "picture", "status"], "in-categories": ["name", "parent", "status"],
+               "in-products": ["id", "name", "status"]}
+    objects = {"in-products": {"brand": ["name", "picture", "status"], "category": ["name", "parent", "status"]}}
+
+    def no_duplicates(pairs):
+        if len({k for k, _ in pairs}) != len(pairs):
+            raise ValueError("duplicate key")
+        return dict(pairs)
+
+    def no_constants(_):
+        raise ValueError("not JSON")
+
+    t = r["topic"]
+    if t not in strings:
+        return None
+    try:
+        key = None if r["key"] is None else r["key"].decode("utf-8")
+        if r["value"] is None:
+            return (key, True, {})
+        if not r["value"]:
+            return None
+        v = json.loads(r["value"].decode("utf-8"), object_pairs_hook=no_duplicates, parse_constant=no_constants)
+    except (UnicodeDecodeError, ValueError):
+        return None
+    if not isinstance(v, dict):
+        return None
+    flat = {}
+    for f in strings[t]:
+        if v.get(f) is not None and not isinstance(v[f], str):
+            return None
+        flat[f] = v.get(f)
+    for o, subs in objects.get(t, {}).items():
+        inner = v.get(o)
+        if inner is not None and not isinstance(inner, dict):
+            return None
+        for f in subs:
+            x = (inner or {}).get(f)
+            if x is not None and not isinstance(x, str):
+                return None
+            flat[f"{o}_{f}"] = x
+    return (key, False, flat)
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_decode_matches_a_strict_python_decoder(spark, folder):
+    import pyarrow.parquet as pq
+
+    from keyfold.sources import logs
+
+    d = data_dir(folder)
+    want = {}
+    for r in pq.read_table(f"{d}/raw_records.parquet").to_pylist():
+        want[r["seq"]] = python_decode(r)
+    got = {}
+    for r in codec.decoded_records(codec.decode(logs.read_raw_records(spark, d))).collect():
+        flat = {c: r[c] for c in codec.FLAT_COLUMNS if r[c] is not None}
+        got[r["seq"]] = (r["key"], r["deleted"], flat)
+    assert got == {s: (k, dl, {c: x for c, x in f.items() if x is not None}) for s, (k, dl, f) in
+                   ((s, w) for s, w in want.items() if w is not None)}
