@@ -131,3 +131,20 @@ def test_dedup_tap_and_table_streams(spark, src, scratch):
     brand = logs.stream_declared(spark, f"{staged}/brand", schemas.command_log(schemas.BRAND), maxFilesPerTrigger=1)
     wait(sops.start_tap(brand, f"{scratch}/tap", f"{scratch}/ck2"))
     assert spark.read.parquet(f"{scratch}/tap").count() == len(read_log(src, "brand_commands")) + 1
+
+
+def test_audit_stream_counts(spark, src, scratch):
+    from keyfold.streaming.catalog import running_outcome_counts
+
+    staged, store = f"{scratch}/in", Store(spark, f"{scratch}/out")
+    stage(src, staged, cuts(src, 2))
+    handler = catalog_handler(sources(spark, staged), store, priors(spark, src), audit=True)
+    wait(run_batches(deduplicated_commands(sources(spark, staged)), handler, f"{scratch}/ck"))
+    m = expected(src)
+    got = sorted(tuple(r) for r in spark.read.parquet(store.path("audit")).select("entity", "seq", "outcome", "key").collect())
+    assert got == sorted(m.audit)
+    counts = {(r["entity"], r["outcome"]): r["commands"] for r in running_outcome_counts(store).collect()}
+    want = {}
+    for ent, _, outcome, _ in m.audit:
+        want[(ent, outcome)] = want.get((ent, outcome), 0) + 1
+    assert counts == want
