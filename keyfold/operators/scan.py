@@ -107,6 +107,9 @@ def state_before(
     v = {n: f"__v_{n}" for n in names}
     c = {n: f"__c_{n}" for n in names}
     order_tuple = F.struct(*[F.col(o) for o in order])
+    if initial is not None:
+        # only keys the events touch need their initial state (a large table, a small batch)
+        initial = initial.join(events.select(*keys).distinct(), keys, "left_semi")
     if buckets.single:
         return _state_before_one_window(events, keys, order, values, initial, dedupe)
 

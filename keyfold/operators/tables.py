@@ -20,29 +20,29 @@ def latest_by_key(
     """Fold a changelog ``(key, value, *order)`` into a table ``(key, value)``.
 
     Last write wins in ``order``; a null value removes the key; rows with a null key are skipped.
-    ``initial`` (``key``, ``value``) is the table before the first row.  ``max_by`` is computed
-    with partial aggregation, so a key with many changes never gathers in one task.
+    ``initial`` (``key``, ``value``) is the table before the first row.  Only the changelog is
+    aggregated (``max_by`` with partial aggregation, so a key with many changes never gathers in
+    one task); initial rows of untouched keys are kept by an anti-join on the changed keys.
     """
     order = list(order)
     rows = log.where(F.col("key").isNotNull()).select(
         "key",
-        F.struct(F.lit(1).alias("phase"), *[F.col(o) for o in order]).alias("__o"),
+        F.struct(*[F.col(o) for o in order]).alias("__o"),
         F.struct(F.col("value").alias("v"), *[F.col(o) for o in order]).alias("__s"),
     )
-    if initial is not None:
-        nulls = [F.lit(None).cast(log.schema[o].dataType).alias(o) for o in order]
-        rows = rows.unionByName(
-            initial.select(
-                "key",
-                F.struct(F.lit(0).alias("phase"), *nulls).alias("__o"),
-                F.struct(F.col("value").alias("v"), *nulls).alias("__s"),
-            )
-        )
-    latest = rows.groupBy("key").agg(F.max_by("__s", "__o").alias("__s")).where(F.col("__s.v").isNotNull())
+    last = rows.groupBy("key").agg(F.max_by("__s", "__o").alias("__s"))
     cols = [F.col("key"), F.col("__s.v").alias("value")]
     if keep_order:
         cols += [F.col(f"__s.{o}").alias(o) for o in order]
-    return latest.select(*cols)
+    folded = last.where(F.col("__s.v").isNotNull()).select(*cols)
+    if initial is None:
+        return folded
+    # Rows of the initial table whose key no change touched pass through without being shuffled
+    # for the aggregation; the anti-join only needs the changed keys.
+    untouched = initial.join(last.select("key"), "key", "left_anti").select("key", "value")
+    if keep_order:
+        untouched = untouched.select("key", "value", *[F.lit(None).cast(log.schema[o].dataType).alias(o) for o in order])
+    return folded.unionByName(untouched)
 
 
 def compact(log: DataFrame, *, order: Sequence[str] = ("seq",)) -> DataFrame:
