@@ -28,9 +28,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = tempfile.mkdtemp(prefix="keyfold-")
-        spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
+        # a local session without a configured folder; later calls find it as the checkpoint dir
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keyfold-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
