@@ -38,8 +38,14 @@ def buckets_for(inputs: cat.CatalogInputs, rows_per_bucket: int = DEFAULT_ROWS_P
     return Buckets.measure(inputs.commands(), "seq", rows_per_bucket)
 
 
-def run_and_store(inputs: cat.CatalogInputs, store: Store, buckets: Buckets, batch_id: int = 0) -> cat.CatalogResult:
-    """Run the catalog, append the three changelogs as batch ``batch_id`` and write the tables."""
+def run_and_store(
+    inputs: cat.CatalogInputs, store: Store, buckets: Buckets, batch_id: int = 0, write_tables: bool = True
+) -> cat.CatalogResult:
+    """Run the catalog, append the three changelogs as batch ``batch_id`` and write the tables.
+
+    With ``write_tables`` false the tables are returned unwritten (folded lazily from the prior
+    tables and the written changelogs).
+    """
     written: dict[str, DataFrame] = {}
 
     def materialize(name: str, df: DataFrame) -> DataFrame:
@@ -52,6 +58,15 @@ def run_and_store(inputs: cat.CatalogInputs, store: Store, buckets: Buckets, bat
         return out
 
     result = cat.run_catalog(inputs, buckets, materialize)
+    if not write_tables:
+        return cat.CatalogResult(
+            brand_changelog=written["brand"],
+            category_changelog=written["category"],
+            product_changelog=written["product"],
+            brand_table=result.brand_table,
+            category_table=result.category_table,
+            product_table=result.product_table,
+        )
     tables = {
         "brand": store.write_table("brand", result.brand_table, batch_id),
         "category": store.write_table("category", result.category_table, batch_id),

@@ -66,8 +66,8 @@ def priors(spark, src):
     return {e: logs.read_prior(spark, src, e) for e in cat.ENTITIES}
 
 
-def check(store, m):
-    t = published_tables(store)
+def check(store, m, prior=None):
+    t = published_tables(store, prior)
     assert sorted(((r["key"], frozen(r["value"])) for r in t["product"].collect()), key=repr) == sorted(
         ((k, frozen(v)) for k, v in m.products.items()), key=repr)
     assert sorted(r["key"] for r in t["brand"].collect()) == sorted(m.brands)
@@ -93,13 +93,13 @@ def test_stream_in_several_batches_with_restart_and_copy(spark, src, scratch):
     staged, store = f"{scratch}/in", Store(spark, f"{scratch}/out")
     first_seq = {e: read_log(src, f"{e}_commands")[0][0] for e in cat.ENTITIES}
     stage(src, staged, ranges[:2])
-    handler = catalog_handler(sources(spark, staged), store, priors(spark, src), rows_per_bucket=50)
+    handler = catalog_handler(sources(spark, staged), store, priors(spark, src), rows_per_bucket=50, snapshot_every=3)
     wait(run_batches(deduplicated_commands(sources(spark, staged)), handler, f"{scratch}/ck"))
     stage(src, staged, ranges[2:], first=2, copy_of=first_seq)
-    handler = catalog_handler(sources(spark, staged), store, priors(spark, src), rows_per_bucket=50)
+    handler = catalog_handler(sources(spark, staged), store, priors(spark, src), rows_per_bucket=50, snapshot_every=3)
     wait(run_batches(deduplicated_commands(sources(spark, staged)), handler, f"{scratch}/ck"))
-    assert len(store.table_versions("product")) >= 4
-    check(store, expected(src))
+    assert store.changelog("product").select("batch_id").distinct().count() >= 4
+    check(store, expected(src), priors(spark, src))
 
 
 def test_batch_cut_short_is_redone_without_duplicates(spark, src, scratch):
@@ -117,7 +117,7 @@ def test_batch_cut_short_is_redone_without_duplicates(spark, src, scratch):
     with pytest.raises(Exception):
         wait(run_batches(deduplicated_commands(sources(spark, staged)), failing, f"{scratch}/ck"))
     wait(run_batches(deduplicated_commands(sources(spark, staged)), handler, f"{scratch}/ck"))
-    check(store, expected(src))
+    check(store, expected(src), priors(spark, src))
 
 
 def test_dedup_tap_and_table_streams(spark, src, scratch):
