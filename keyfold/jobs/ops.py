@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.keys import brand_key, category_key, or_empty, product_id
-from keyfold.jobs.core import _reference_logs, catalog_inputs, buckets_for, stored_reference_columns
+from keyfold.jobs.core import _reference_logs, stored_reference_columns
 from keyfold.operators.lookup import asof_lookup, snapshot_lookup
 from keyfold.operators.tables import latest_by_key as fold_latest
 from keyfold.plans import catalog as cat

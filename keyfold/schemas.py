@@ -6,7 +6,6 @@ value and a value whose fields are all null keep their distinct meanings.
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -93,6 +92,3 @@ CATALOG_UPLOADS = StructType(
         StructField("product_id", StringType()),
     ]
 )
-
-# Changelog rows carry the seq of the command that produced them and a deleted flag.
-CHANGELOG_FLAG = StructField("deleted", BooleanType())

@@ -19,7 +19,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -69,12 +68,12 @@ class Store:
         """Write one batch of a changelog; rewriting the same batch replaces it."""
         log.write.mode("overwrite").parquet(self.path("changelog", entity, f"batch_id={batch_id}"))
 
-    def changelog(self, entity: str, schema=None) -> DataFrame | None:
+    def changelog(self, entity: str) -> DataFrame | None:
+        """Every batch of an entity's changelog, with its ``batch_id``; None before the first."""
         p = self.path("changelog", entity)
         if not _children(self.spark, p):
             return None
-        reader = self.spark.read
-        return reader.parquet(p)
+        return self.spark.read.parquet(p)
 
     # tables ---------------------------------------------------------------------------------
     def write_table(self, entity: str, table: DataFrame, version: int = 0) -> DataFrame:
@@ -114,7 +113,3 @@ class Store:
 
     def has_marker(self, name: str) -> bool:
         return _exists(self.spark, self.path("markers", name, "_SUCCESS"))
-
-
-def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("long"))
