@@ -36,6 +36,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = catalog_session(f"keyfold-{args.job}")
     result = jobs[args.job](spark, args.data_dir)
+    if result is None:  # checks such as require_ordered_logs raise on failure and return nothing
+        print(f"{args.job}: ok")
+        return
     print(f"{args.job}: {result.count()} rows")
     if args.show:
         result.show(args.show, truncate=False)
