@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import packing
+from keyfold.llm import decontamination, packing
 from keyfold.llm.tokens import token_ids
 
 #: Ends every document in a packed sequence.
@@ -36,3 +36,17 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(spark, docs).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     packed = packing.pack(pieces, packing.groups_for(docs.count()), [F.col("row"), F.col("start")])
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and which items they come from."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "leaks.n_words",
+        "leaks.n_hit",
+        F.size("leaks.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"),
+        (F.col("leaks.n_hit") > 0).alias("contaminated"),
+    )
