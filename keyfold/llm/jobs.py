@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontamination, packing
+from keyfold.llm import decontamination, packing, sharding
 from keyfold.llm.tokens import token_ids
+from keyfold.sources.store import Store
 
 #: Ends every document in a packed sequence.
 END_OF_DOCUMENT = 1
+DOCUMENT_SHARDS = 40
+#: What a stored document takes besides its text.
+ROW_BYTES = 16
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -50,3 +54,24 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"),
         (F.col("leaks.n_hit") > 0).alias("contaminated"),
     )
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in shards of equal row counts, cut along a curve over source, language and length."""
+    docs = read(spark, data_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    dimensions = {
+        "by_source": sharding.text_rank(F.col("source")),
+        "by_lang": sharding.text_rank(F.col("lang")),
+        "by_length": F.col("n_chars"),
+    }
+    cells = sharding.with_curve_index(sharding.quantised(docs, dimensions), list(dimensions)).select(
+        "doc_id",
+        (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        "curve",
+    )
+    sharded = sharding.cut_into_shards(cells, Store.new_run(spark, "shard_documents"), DOCUMENT_SHARDS)
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

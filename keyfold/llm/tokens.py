@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -14,59 +16,78 @@ from pyspark.sql import functions as F
 #: Distinct words whose ids a Python worker keeps; beyond it the worker starts its memory anew.
 CACHED_WORDS = 1_000_000
 #: Characters of text split into words at a time.
-SPLIT_CHARS = 1_000_000
+SPLIT_CHARS = 200_000
 #: Stands between words that are tokenized in one call; a control character with an id of its own.
 MARK = "\x01"
 
 _memory: dict[int, tuple] = {}
 
 
+#: Words that the tokenizer's split pattern leaves whole.
+WHOLE = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
+
 class WordIds(dict):
     """Little-endian uint32 ids of words, learned from a tokenizer that never joins across white space."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, spec: str):
         super().__init__()
-        self.tokenizer = tokenizer
-        (self.mark,) = self._ids(MARK)
+        from tokenizers import Tokenizer, pre_tokenizers
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        self.tokenizer = Tokenizer.from_str(spec)
+        # Whole words need no split pattern, which takes longer than the merges.
+        self.plain = Tokenizer.from_str(spec)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
 
     def learn(self, words: set[str]) -> None:
-        """Tokenize the words not yet known, many in one call with a mark between them."""
-        new = list(words - self.keys())
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(words)
-        marked = [w for w in new if MARK in w]
-        for word in marked:
-            self[word] = self._ids(word).tobytes()
-        new = [w for w in new if MARK not in w] if marked else new
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            ids = self._ids(f" {MARK} ".join(part))
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)) * 4
+        """Learn new words.  A full stop or comma after a letter is always a token of its own."""
+        stopped = {w for w in words if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
+        parts = set(filterfalse(self.__contains__, (words - stopped) | {w[:-1] for w in stopped} | {".", ","}))
+        whole = set(filter(WHOLE.fullmatch, parts))
+        self._tokenize(list(whole), self.plain)
+        self._tokenize([w for w in parts - whole if MARK not in w], self.tokenizer)
+        for word in parts - whole:
+            if MARK in word:
+                self[word] = _ids(self.tokenizer, word).tobytes()
+        for word in stopped:
+            self[word] = self[word[:-1]] + self[word[-1]]
+
+    def _tokenize(self, words: list[str], tokenizer) -> None:
+        """Tokenize words in one call, with a mark between them."""
+        if words:
+            ids = _ids(tokenizer, f" {MARK} ".join(words))
+            ends = np.append(np.flatnonzero(ids == _ids(tokenizer, MARK)[0]), len(ids)) * 4
             packed, at = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
+            for word, end in zip(words, ends.tolist(), strict=True):
                 self[word] = packed[at:end]
                 at = end + 4
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*split))
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        # The tokenizer folds case itself; doing it first for plain texts leaves fewer distinct words.
+        split = [(t.lower() if t.isascii() and "<|" not in t else t).replace("\n", " ").split(" ") for t in texts]
+        new: set[str] = set()
+        for words in split:
+            new.update(filterfalse(self.__contains__, words))
+        self.learn(new)
         get = self.__getitem__
         return [b"".join(map(get, words)) + end for words in split]
 
 
+def _ids(tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+
 def _worker_ids(spec: str) -> WordIds:
     """The worker's memory for this tokenizer; it outlives a task where Spark reuses workers."""
     key = hash(spec)
     if key not in _memory:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         _memory.clear()
-        _memory[key] = (spec, WordIds(Tokenizer.from_str(spec)))
+        _memory[key] = (spec, WordIds(spec))
     return _memory[key][1]
 
 
