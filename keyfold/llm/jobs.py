@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontamination, packing, sharding
+from keyfold.llm import decontamination, packing, sharding, warc
 from keyfold.llm.tokens import token_ids
 from keyfold.sources.store import Store
 
@@ -75,3 +75,22 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to a WARC archive and read back: one row per record, checked by its own bytes."""
+    pages = read(spark, data_dir, "pages")
+    path = warc.write_archive(pages, Store.new_run(spark, "archive_pages"), key="page_id", uri="url", payload="html")
+    records = warc.read_archive(spark, path).where("last").drop("data")
+
+    def page(record_id: Column) -> Column:
+        return F.nullif(F.regexp_extract(record_id, "^<urn:record:[0-9]+:(.*)>$", 1), F.lit("")).cast("long")
+
+    revisit = F.col("record_type") == "revisit"
+    return records.select(
+        page(F.col("record_id")).alias("page_id"),
+        F.when(revisit, F.col("stated_bytes")).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
+        F.when(revisit, F.col("stated_digest")).otherwise(F.col("digest_so_far")).alias("payload_digest"),
+        "record_type",
+        page(F.col("refers_to")).alias("refers_to"),
+    )
