@@ -69,12 +69,14 @@ class WordIds(dict):
             self.clear()
         # The tokenizer folds case itself; doing it first for plain texts leaves fewer distinct words.
         split = [(t.lower() if t.isascii() and "<|" not in t else t).replace("\n", " ").split(" ") for t in texts]
-        new: set[str] = set()
-        for words in split:
-            new.update(filterfalse(self.__contains__, words))
-        self.learn(new)
-        get = self.__getitem__
-        return [b"".join(map(get, words)) + end for words in split]
+        found = [list(map(self.get, words)) for words in split]
+        unknown = [[at for at, ids in enumerate(pieces) if ids is None] for pieces in found]
+        self.learn({words[at] for words, places in zip(split, unknown, strict=True) for at in places})
+        for words, pieces, places in zip(split, found, unknown, strict=True):
+            for at in places:
+                pieces[at] = self[words[at]]
+            pieces.append(end)
+        return [b"".join(pieces) for pieces in found]
 
 
 def _ids(tokenizer, text: str) -> np.ndarray:
