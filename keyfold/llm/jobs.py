@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontamination, packing, sharding, warc
+from keyfold.llm import decontamination, packing, sharding, similarity, warc
 from keyfold.llm.tokens import token_ids
 from keyfold.sources.store import Store
 
@@ -94,3 +94,11 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         page(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document under links of 85 % equal four-word shingles."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    join = similarity.ShingleJoin(docs, Store.new_run(spark, "group_similar_documents"), width=4, percent=85)
+    grouped = similarity.smallest_of_group(join.groups(["doc_id"]), "doc_id", "component_id")
+    return grouped.select("doc_id", "n_shingles", "component_id")
