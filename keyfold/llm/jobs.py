@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontamination, packing, sharding, similarity, warc
+from keyfold.llm import decontamination, packing, secrets, sharding, similarity, warc
 from keyfold.llm.tokens import token_ids
 from keyfold.sources.store import Store
 
@@ -102,3 +102,21 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     join = similarity.ShingleJoin(docs, Store.new_run(spark, "group_similar_documents"), width=4, percent=85)
     grouped = similarity.smallest_of_group(join.groups(["doc_id"]), "doc_id", "component_id")
     return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where credentials stand in each document, by kind."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, Store.new_run(spark, "find_secrets"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = ("assign", "access", "hex")
+    base = F.filter("secrets", lambda s: s["kind"].isin(*plain))
+    return found.select(
+        "doc_id", *map(count, plain), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
