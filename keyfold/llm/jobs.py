@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontamination, packing, secrets, sharding, similarity, warc
+from keyfold.llm import decontamination, packing, quality, secrets, sharding, similarity, warc
 from keyfold.llm.tokens import token_ids
 from keyfold.sources.store import Store
 
@@ -120,3 +120,14 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, plain), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
     )
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the quality rules, whose cutoffs are certified for its language."""
+    docs = read(spark, data_dir, "documents")
+    store = Store.new_run(spark, "judge_quality")
+    stratum = F.coalesce("lang", F.lit("")).alias("stratum")
+    measured = store.materialize("measured", quality.with_measures(docs).select("doc_id", stratum, "measures"))
+    cutoffs = quality.certified_cutoffs(measured, read(spark, data_dir, "labels"), store)
+    counts = [f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return quality.with_verdicts(measured, cutoffs).select("doc_id", *counts, "base_failed", "kept")
