@@ -113,7 +113,7 @@ class Fragments:
         return np.concatenate(out).view(np.int64), np.concatenate(rooms)
 
 
-def sketch(shingles: np.ndarray, bits: int = 512) -> np.ndarray:
+def sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     """A bitmap with a bit for each shingle; two sets differ in at least as many shingles as their bitmaps in bits."""
     marks = np.zeros(bits, np.uint8)
     marks[(mix(shingles) >> np.uint64(32)) % np.uint64(bits)] = 1

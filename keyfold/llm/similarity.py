@@ -27,9 +27,12 @@ from keyfold.llm.shingles import Fragments, mix, shingle_sets, sketch
 from keyfold.operators.components import connected_components
 from keyfold.sources.store import Store
 
-SKETCH_WORDS = 8
+#: Bitmaps have this many 64-bit words; few shingles of a usual document then share a bit.
+SKETCH_WORDS = 32
 #: Fragments of the shingle order whose overlaps are counted apart.
 OVERLAP_PARTS = 8
+#: The longest list of wanted texts, about 50 MB, that is sent to all executors.
+BROADCAST_ROWS = 2_000_000
 _TEXTS_AT_ONCE = 200
 
 
@@ -47,7 +50,7 @@ def _profile_udf(width: int, percent: int):
                     node = int(mix(mix(s).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]) if len(s) else None
                     new = node is not None and node not in seen
                     seen.add(node)
-                    rows.append((node, len(s), *sketch(s).tolist(), *(fragments.signatures(s) if new else (none, none))))
+                    rows.append((node, len(s), *sketch(s, 64 * SKETCH_WORDS).tolist(), *(fragments.signatures(s) if new else (none, none))))
             names = ["node", "n", *(f"bits_{i}" for i in range(SKETCH_WORDS)), "signatures", "rooms"]
             yield pd.DataFrame(rows, columns=names).astype({"node": "Int64"})
 
@@ -154,8 +157,9 @@ class ShingleJoin:
         both = (F.col("a.n") + F.col("b.n")).alias("sizes")
         pairs = self.store.materialize(f"{name}_pairs", pairs.select("u", "v", both))
         ends = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-        # Stored, so that Spark knows its size and broadcasts it only where it is small.
         wanted = self.store.materialize(f"{name}_texts", nodes.join(ends, "node", "left_semi").select("text_hash", "node"))
+        # Two numbers a row: a list of this length may travel, and texts stay where they are; a longer one is shuffled.
+        wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
         texts = self.docs.select(F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
         texts = texts.join(wanted, "text_hash").dropDuplicates(["node"])
         parts = texts.select("node", F.posexplode(_parts_udf(self.width)("text")).alias("part", "shingles"))
