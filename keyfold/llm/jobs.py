@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontamination, packing, quality, secrets, sharding, similarity, warc
+from keyfold.llm import decontamination, licenses, packing, quality, secrets, sharding, similarity, warc
 from keyfold.llm.tokens import token_ids
 from keyfold.sources.store import Store
 
@@ -131,3 +131,9 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoffs = quality.certified_cutoffs(measured, read(spark, data_dir, "labels"), store)
     counts = [f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return quality.with_verdicts(measured, cutoffs).select("doc_id", *counts, "base_failed", "kept")
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that whole documents, or single lines of them, are copies of."""
+    found = licenses.find_licenses(read(spark, data_dir, "documents"), licenses.known_licenses(spark))
+    return found.withColumn("text_digest", F.lower(F.hex("text_digest")))
