@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontamination, licenses, packing, quality, secrets, sharding, similarity, warc
+from keyfold.llm import decontamination, licenses, packing, quality, scoring, secrets, sharding, similarity, warc
 from keyfold.llm.tokens import token_ids
 from keyfold.sources.store import Store
 
@@ -137,3 +137,12 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that whole documents, or single lines of them, are copies of."""
     found = licenses.find_licenses(read(spark, data_dir, "documents"), licenses.known_licenses(spark))
     return found.withColumn("text_digest", F.lower(F.hex("text_digest")))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model that a seventh of the documents took no part in."""
+    docs = read(spark, data_dir, "documents")
+    part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
+    docs = docs.select("doc_id", "text", F.col("lang").alias("kind"), (part == 2).alias("held_out"), (part != 2).alias("training"))
+    model = scoring.WordModel(docs, Store.new_run(spark, "score_documents"))
+    return model.scores(["doc_id", "held_out"])

@@ -26,21 +26,25 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, and for each text where its words begin; one more closes the last."""
+def find_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The folded bytes of all texts, where each word starts and ends in them, and for each text where its
+    words begin among all words; one more number closes the last text."""
     sizes = np.array([len(t) + 1 for t in texts])
     data = np.frombuffer(b" ".join([*texts, b""]).translate(FOLD), np.uint8)
-    blank = data == 32
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], blank, [True]]).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], data == 32, [True]]).astype(np.int8)))
+    return data, edges[::2], edges[1::2], np.searchsorted(edges[::2], np.append(0, np.cumsum(sizes)))
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word that depends on its bytes alone."""
     sums = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data))))
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, np.append(0, np.cumsum(sizes)))
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_sets(texts: list[bytes], width: int = 4) -> list[np.ndarray]:
     """Each text's distinct shingles of ``width`` words, sorted; a shorter text is one shingle, an empty one none."""
-    words, first = word_hashes(texts)
+    data, starts, ends, first = find_words(texts)
+    words = hash_words(data, starts, ends)
     places = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
     joined = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for k in range(width):
