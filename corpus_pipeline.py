@@ -54,7 +54,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
     found = decontamination.find_leaks(docs, jobs.read(spark, data_dir, "benchmark"))
     hit = F.col("leaks.n_hit") > 0
     left = found.where(~hit | (F.col("leaks.n_hit") < F.col("leaks.n_words")))
-    return with_text(left, decontamination.remove_words(F.col("text"), F.col("leaks.spans")), hit, docs.columns)
+    return with_text(left, secrets.redacted(F.col("text"), F.col("leaks.places"), mark=""), hit, docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ WINDOW_WORDS = 10
 #: Benchmark characters that are sent to the tasks at once.
 BLOCK_CHARS = 16_000_000
 #: Words of documents that share one index.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 1_000_000
 
 #: Lower-case ASCII letters and digits and all bytes above 127 make words; every other byte is a space.
 WORD_BYTES = bytes(
@@ -31,7 +31,8 @@ WORD_BYTES = bytes(
 )
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-FOUND = "struct<n_words: bigint, spans: array<struct<start: bigint, end: bigint>>, items: array<string>>"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+FOUND = f"struct<n_words: bigint, spans: {_SPANS}, places: {_SPANS}, items: array<string>>"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -100,8 +101,17 @@ class Phrases:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _search_shard(texts: list[list[bytes]], phrases: Phrases) -> list[tuple]:
-    """For each document, its number of words, merged spans of leaked words, and leaked items."""
+def _places(text: bytes, spans: list[dict]) -> list[dict]:
+    """Where spans of words stand in a text, in code points."""
+    words = [m.span() for m in WORD.finditer(text.decode("utf-8", "replace"))] if spans else []
+    return [{"start": words[s["start"]][0], "end": words[s["end"] - 1][1]} for s in spans]
+
+
+def _search_shard(shard: list[bytes | None], texts: list[list[bytes]], phrases: Phrases) -> list[tuple]:
+    """For each document, its number of words, merged spans of leaked words, where they stand, and leaked items.
+
+    ``texts`` has the words of each document of the shard.
+    """
     get = phrases.numbers.get
     sizes = np.array([len(words) + 1 for words in texts])
     first = np.cumsum(sizes) - sizes
@@ -123,7 +133,7 @@ def _search_shard(texts: list[list[bytes]], phrases: Phrases) -> list[tuple]:
             d, i = divmod(pair, len(phrases.ids))
             if phrases.ids[i] is not None:
                 items[d].append(phrases.ids[i])
-    return [(len(w), s, sorted(set(i))) for w, s, i in zip(texts, spans, items, strict=True)]
+    return [(len(w), s, _places(t, s), sorted(set(i))) for t, w, s, i in zip(shard, texts, spans, items, strict=True)]
 
 
 def _finder(text: Column, items: list[tuple[str | None, bytes | None]], window: int) -> Column:
@@ -131,25 +141,27 @@ def _finder(text: Column, items: list[tuple[str | None, bytes | None]], window:
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         phrases = Phrases(items, window)
         for texts in batches:
-            out, shard, size = [], [], 0
+            out, shard, words, size = [], [], [], 0
             for t in texts:
-                shard.append(words_of(t))
-                size += len(shard[-1])
+                shard.append(t)
+                words.append(words_of(t))
+                size += len(words[-1])
                 if size >= SHARD_WORDS:
-                    out += _search_shard(shard, phrases)
-                    shard, size = [], 0
-            out += _search_shard(shard, phrases) if shard else []
-            yield pd.DataFrame(out, columns=["n_words", "spans", "items"])
+                    out += _search_shard(shard, words, phrases)
+                    shard, words, size = [], [], 0
+            out += _search_shard(shard, words, phrases) if shard else []
+            yield pd.DataFrame(out, columns=["n_words", "spans", "places", "items"])
 
-    return find(text.cast("binary"))
+    # A function taken to be deterministic would run again for every filter on what it found.
+    return find.asNondeterministic()(text.cast("binary"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` (with ``text``) and a column ``leaks`` of what it shares with ``benchmark`` (``item_id``, ``text``).
 
     ``leaks`` has ``n_words``, ``n_hit`` (words inside any occurrence of a window), ``spans`` (word
-    positions, end exclusive, one list per block of the benchmark) and ``items`` (ids as strings,
-    sorted).  An item of fewer words than a window is one window; one without words never occurs.
+    positions, end exclusive), ``places`` (the same in code points of the text) and ``items`` (ids as
+    strings, sorted).  Spans are sorted; those of different blocks of the benchmark may overlap.  An item of fewer words than a window is one window; one without words never occurs.
     Null texts have no words.  An item without an id leaks like any other but isn't listed.
     """
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -161,9 +173,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
         name = f"_leaks_{block}"
         docs = docs.withColumn(name, _finder(F.col("text"), [tuple(r) for r in part.select(*item).collect()], window))
         found.append(name)
-    spans = F.flatten(F.array(*[F.col(f"{name}.spans") for name in found]))
+    spans, places = (F.array_sort(F.flatten(F.array(*[F.col(f"{name}.{part}") for name in found]))) for part in ("spans", "places"))
     hit = F.aggregate(
-        F.array_sort(spans),
+        spans,
         F.struct(F.lit(0).cast("long").alias("upto"), F.lit(0).cast("long").alias("n")),
         lambda a, s: F.struct(
             F.greatest(a["upto"], s["end"]).alias("upto"),
@@ -172,25 +184,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
         lambda a: a["n"],
     )
     items = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(f"{name}.items") for name in found]))))
-    leaks = F.struct(F.col(f"{found[0]}.n_words"), hit.alias("n_hit"), spans.alias("spans"), items.alias("items"))
+    leaks = F.struct(
+        F.col(f"{found[0]}.n_words"), hit.alias("n_hit"), spans.alias("spans"), places.alias("places"), items.alias("items")
+    )
     return docs.withColumn("leaks", leaks).drop(*found)
-
-
-def remove_words(text: Column, spans: Column) -> Column:
-    """The text without the words in ``spans``, and without what stands between the words of a span."""
-
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for t, found in zip(texts, spans, strict=True):
-            if t is not None and found is not None and len(found):
-                words, kept, upto = [m.span() for m in WORD.finditer(t)], [], 0
-                for s in sorted(found, key=lambda s: (s["start"], s["end"])):
-                    a, b = words[s["start"]][0], words[s["end"] - 1][1]
-                    kept.append(t[upto:a] if a > upto else "")
-                    upto = max(upto, b)
-                t = "".join([*kept, t[upto:]])
-            out.append(t)
-        return pd.Series(out, dtype=object)
-
-    return without(text, spans)

@@ -165,11 +165,12 @@ def find_secrets(docs: DataFrame, store: Store, rules: tuple[Rule, ...] = RULES)
     return found.withColumn("secrets", secrets).drop("_text_hash", "_kinds")
 
 
-def redacted(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
-    """The text with a mark in place of every secret; secrets that overlap share one mark."""
+def redacted(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
+    """The text with a mark in place of every span; spans come in order, and those that overlap share one mark."""
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("upto"))
+    spans = F.transform(spans, lambda s: F.struct(s["start"].cast("int").alias("start"), s["end"].cast("int").alias("end")))
     parts = F.aggregate(
-        secrets,
+        spans,
         start,
         lambda a, s: F.struct(
             F.when(s["start"] < a["upto"], a["done"])
@@ -179,4 +180,4 @@ def redacted(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
         ),
     )
     rest = F.substring(text, parts["upto"] + 1, F.length(text))
-    return F.when(F.size(secrets) > 0, F.concat(parts["done"], rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.concat(parts["done"], rest)).otherwise(text)

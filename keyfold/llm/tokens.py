@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 #: Distinct words whose ids a Python worker keeps; beyond it the worker starts its memory anew.
 CACHED_WORDS = 1_000_000
-#: Characters of text split into words at a time.
+#: Characters of text split into words at a time, and characters whose ids are sent back at once.
 SPLIT_CHARS = 200_000
+SENT_CHARS = 4_000_000
 #: Stands between words that are tokenized in one call; a control character with an id of its own.
 MARK = "\x01"
 
@@ -110,13 +111,16 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
         for texts in batches:
             out: list[bytes] = []
             part: list[str] = []
-            size = 0
+            size = done = 0
             for t in texts:
                 part.append(t or "")
                 size += len(part[-1])
                 if size >= SPLIT_CHARS:
                     out += ids.encode(part, end)
-                    part, size = [], 0
+                    part, size, done = [], 0, done + size
+                if done >= SENT_CHARS:
+                    yield pd.Series(out, dtype=object)
+                    out, done = [], 0
             yield pd.Series(out + ids.encode(part, end), dtype=object)
 
     return encode(text)

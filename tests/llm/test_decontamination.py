@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 
-from keyfold.llm.decontamination import find_leaks, remove_words
+from keyfold.llm.decontamination import find_leaks
 from keyfold.llm.fm_index import FmIndex
+from keyfold.llm.secrets import redacted
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -73,7 +74,7 @@ def test_nothing_leaks_from_an_empty_benchmark(spark):
 
 
 def test_removed_words_take_what_is_between_them(spark):
-    docs = spark.createDataFrame([(1, "Keep this. One, two three! And this")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "K\u00e9\U0001f600p this. One, two three! And this")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(5, "one two three")], "item_id long, text string")
     found = find_leaks(docs, benchmark)
-    assert found.select(remove_words(found["text"], found["leaks.spans"])).first()[0] == "Keep this. ! And this"
+    assert found.select(redacted(found["text"], found["leaks.places"], mark="")).first()[0] == "K\u00e9\U0001f600p this. ! And this"
