@@ -54,6 +54,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._intermediate: set[str] = set()
 
     @classmethod
     def new_run(cls, spark: SparkSession, name: str) -> Store:
@@ -103,8 +104,16 @@ class Store:
         """Write ``df`` and read it back: cuts lineage and lets several consumers share one result."""
         p = self.path("work", name)
         df.write.mode("overwrite").parquet(p)
+        self._intermediate.add(name)
         return self.spark.read.parquet(p)
 
+    def discard(self, *names: str) -> None:
+        """Delete results that this object materialized, once what was made of them is written."""
+        for name in self._intermediate.intersection(names):
+            p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path("work", name))
+            p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+            self._intermediate.remove(name)
+
     def exists(self, *parts: str) -> bool:
         return _exists(self.spark, self.path(*parts))
 
