@@ -23,14 +23,24 @@ def with_text(docs: DataFrame, text: Column, changed: Column, columns: list[str]
     return new.select(columns)
 
 
+#: Tells a stored row from its copies.
+PLACE = ["_file", "_place"]
+
+
+def placed(docs: DataFrame) -> DataFrame:
+    """Documents read from files, with where each row is stored."""
+    return docs.select("*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the base rules or a certified quality rule reject."""
+    """Drop documents that the base rules or a certified quality rule reject.  ``docs`` must be read from files."""
     store = Store.new_run(spark, "keep_good_documents")
     stratum = F.coalesce("lang", F.lit("")).alias("stratum")
-    measured = quality.with_measures(docs.select("doc_id", "text", stratum, F.struct("*").alias("document"))).drop("text")
-    measured = store.materialize("measured", measured)
+    stored = placed(docs)
+    measured = store.materialize("measured", quality.with_measures(stored.select("doc_id", "text", stratum, *PLACE)).drop("text"))
     cutoffs = quality.certified_cutoffs(measured, jobs.read(spark, data_dir, "labels"), store)
-    return quality.with_verdicts(measured, cutoffs).where("kept").select("document.*")
+    rejected = quality.with_verdicts(measured, cutoffs).where("not kept").select(PLACE)
+    return stored.join(rejected, PLACE, "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,13 +50,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     ids the first stored one stays.  Documents without words are no copies of each other.
     """
     store = Store.new_run(spark, "keep_one_of_each_group")
-    place = ["_file", "_place"]
-    stored = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
-    grouped = similarity.ShingleJoin(stored, store, width=5, percent=80).groups(["doc_id", *place]).where("group is not null")
-    grouped = store.materialize("grouped", grouped.withColumn("rank", F.struct(F.col("doc_id").isNull(), "doc_id", *place)))
+    stored = placed(docs)
+    grouped = similarity.ShingleJoin(stored, store, width=5, percent=80).groups(["doc_id", *PLACE]).where("group is not null")
+    grouped = store.materialize("grouped", grouped.withColumn("rank", F.struct(F.col("doc_id").isNull(), "doc_id", *PLACE)))
     first = grouped.groupBy("group").agg(F.min("rank").alias("first"))
-    copies = store.materialize("copies", grouped.join(first, "group").where("rank != first").select(place))
-    return stored.join(copies, place, "left_anti").select(docs.columns)
+    copies = store.materialize("copies", grouped.join(first, "group").where("rank != first").select(PLACE))
+    return stored.join(copies, PLACE, "left_anti").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -43,16 +43,17 @@ def _profile_udf(width: int, percent: int):
     def profile(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         fragments = Fragments(percent)
         none = np.array([], np.int64)
+        names = ["node", "n", *(f"bits_{i}" for i in range(SKETCH_WORDS)), "signatures", "rooms"]
         for texts in batches:
-            rows, seen = [], set()
+            seen = set()
             for start in range(0, len(texts), _TEXTS_AT_ONCE):
+                rows = []
                 for s in shingle_sets([t or b"" for t in texts[start : start + _TEXTS_AT_ONCE]], width):
                     node = int(mix(mix(s).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]) if len(s) else None
                     new = node is not None and node not in seen
                     seen.add(node)
                     rows.append((node, len(s), *sketch(s, 64 * SKETCH_WORDS).tolist(), *(fragments.signatures(s) if new else (none, none))))
-            names = ["node", "n", *(f"bits_{i}" for i in range(SKETCH_WORDS)), "signatures", "rooms"]
-            yield pd.DataFrame(rows, columns=names).astype({"node": "Int64"})
+                yield pd.DataFrame(rows, columns=names).astype({"node": "Int64"})
 
     return profile
 
@@ -97,6 +98,7 @@ class ShingleJoin:
         stars = self._linked("stars", self._leader_pairs(postings), nodes)
         groups = connected_components(stars, lambda name, df: self.store.materialize(f"stars_{name}", df))
         others = self._linked("others", self._open_pairs(postings, nodes, groups), nodes)
+        self.store.discard("open", "postings", "nodes")
         if others.limit(1).count():
             both = stars.unionByName(others)
             groups = connected_components(both, lambda name, df: self.store.materialize(f"all_{name}", df))
@@ -116,7 +118,9 @@ class ShingleJoin:
         weak = F.shiftright("room", 16).bitwiseAND(1)
         order = Window.partitionBy("node", F.shiftright("room", 17)).orderBy(weak.desc(), F.desc("count"), "signature")
         kept = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") > F.col("room").bitwiseAND(65535))
-        return self.store.materialize("postings", kept.select("signature", "node", "count"))
+        postings = self.store.materialize("postings", kept.select("signature", "node", "count"))
+        self.store.discard("shared")
+        return postings
 
     def _nodes(self, profiles: DataFrame, postings: DataFrame) -> DataFrame:
         """Size, bitmap and one text hash of every node that has postings."""
@@ -169,7 +173,9 @@ class ShingleJoin:
         overlaps = pairs.join(left, "u").join(right, ["v", "part"])
         overlaps = overlaps.groupBy("u", "v", "sizes").agg(F.sum(F.size(F.array_intersect("of_u", "of_v"))).alias("both"))
         similar = overlaps.where(F.col("both") * 100 >= (F.col("sizes") - F.col("both")) * self.percent)
-        return self.store.materialize(f"{name}_links", similar.select("u", "v"))
+        links = self.store.materialize(f"{name}_links", similar.select("u", "v"))
+        self.store.discard(*(f"{name}_{part}" for part in ("pairs", "texts", "parts")))
+        return links
 
 
 def smallest_of_group(grouped: DataFrame, value: str, name: str) -> DataFrame:
