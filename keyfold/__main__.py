@@ -1,6 +1,6 @@
 """Run one catalog job from the command line.
 
-    spark-submit --py-files keyfold.zip -m keyfold catalog_snapshot /data/catalog [--show 20]
+    spark-submit --py-files keyfold.zip keyfold/__main__.py catalog_snapshot /data/catalog [--show 20]
 
 Jobs are the functions of ``keyfold.jobs`` modules that take ``(spark, data_dir)``; each writes
 its datasets under the shared checkpoint folder and its result is counted (and shown on request).

@@ -15,10 +15,12 @@ from pyspark.sql.functions import pandas_udf
 
 
 def fold(text: str | None) -> str:
-    """NFC, case folding, trimming, and one space for each run of white space."""
-    if text is None:
-        text = ""
-    return " ".join(unicodedata.normalize("NFC", text).casefold().split())
+    """NFC, case folding, trimming, and one space for each run of white space.
+
+    Folding can take composed letters apart, so the text is normalized again after it.
+    """
+    folded = unicodedata.normalize("NFC", text or "").casefold()
+    return " ".join(unicodedata.normalize("NFC", folded).casefold().split())
 
 
 def folded_text(c: Column | str) -> Column:
@@ -27,8 +29,12 @@ def folded_text(c: Column | str) -> Column:
     The UDF is built here, so its code travels with the task and executors need not have this
     package installed.
     """
+    def fold_one(x: str | None) -> str:
+        folded = unicodedata.normalize("NFC", x or "").casefold()
+        return " ".join(unicodedata.normalize("NFC", folded).casefold().split())
+
     def fold_series(s: pd.Series) -> pd.Series:
-        return s.map(lambda x: " ".join(unicodedata.normalize("NFC", "" if x is None else x).casefold().split()))
+        return s.map(fold_one)
 
     c = F.col(c) if isinstance(c, str) else c
     return pandas_udf(fold_series, "string")(c)

@@ -7,6 +7,8 @@ the shared folder, and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,18 @@ from keyfold.sources import logs
 from keyfold.sources.store import Store
 
 
-def catalog_inputs(spark: SparkSession, data_dir: str, *, prior: bool = True) -> cat.CatalogInputs:
-    """The three command logs and, unless ``prior`` is false, the three prior tables."""
+def catalog_inputs(spark: SparkSession, data_dir: str, entities: Sequence[str] = cat.ENTITIES) -> cat.CatalogInputs:
+    """The command logs and prior tables of ``entities``; no other table need exist."""
+    def c(e: str):
+        return logs.read_commands(spark, data_dir, e) if e in entities else None
+
     def p(e: str):
-        return logs.read_prior(spark, data_dir, e) if prior else None
+        return logs.read_prior(spark, data_dir, e) if e in entities else None
 
     return cat.CatalogInputs(
-        brand_commands=logs.read_commands(spark, data_dir, "brand"),
-        category_commands=logs.read_commands(spark, data_dir, "category"),
-        product_commands=logs.read_commands(spark, data_dir, "product"),
+        brand_commands=c("brand"),
+        category_commands=c("category"),
+        product_commands=c("product"),
         prior_brands=p("brand"),
         prior_categories=p("category"),
         prior_products=p("product"),
@@ -89,17 +94,17 @@ def catalog_of(spark: SparkSession, inputs: cat.CatalogInputs, name: str) -> Dat
     return views.catalog_view(r.brand_table, r.category_table, r.product_table)
 
 
-def _catalog(spark: SparkSession, data_dir: str, name: str) -> cat.CatalogResult:
+def _catalog(spark: SparkSession, data_dir: str, name: str, write_tables: bool = True) -> cat.CatalogResult:
     inputs = catalog_inputs(spark, data_dir)
     store = Store.new_run(spark, name)
-    return run_and_store(inputs, store, buckets_for(inputs))
+    return run_and_store(inputs, store, buckets_for(inputs), write_tables=write_tables)
 
 
 # Changelogs -------------------------------------------------------------------------------------
 
 def brand_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand commands validated into a changelog (create if absent, forward deletes)."""
-    inputs = catalog_inputs(spark, data_dir)
+    inputs = catalog_inputs(spark, data_dir, ["brand"])
     store = Store.new_run(spark, "brand_changelog")
     log = changelog_of(cat.brand_decisions(inputs, buckets_for(inputs)))
     store.append_changelog("brand", log)
@@ -108,7 +113,7 @@ def brand_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category commands validated into a changelog under ``name:parent``."""
-    inputs = catalog_inputs(spark, data_dir)
+    inputs = catalog_inputs(spark, data_dir, ["category"])
     store = Store.new_run(spark, "category_changelog")
     log = changelog_of(cat.category_decisions(inputs, buckets_for(inputs)))
     store.append_changelog("category", log)
@@ -117,7 +122,7 @@ def category_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted product changes: updates, creates and forwarded deletes."""
-    result = _catalog(spark, data_dir, "product_changelog")
+    result = _catalog(spark, data_dir, "product_changelog", write_tables=False)
     return views.changelog_view("product", result.product_changelog)
 
 
@@ -149,19 +154,24 @@ def merge_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Enrichment -------------------------------------------------------------------------------------
 
-def _reference_logs(spark: SparkSession, data_dir: str, name: str):
-    inputs = catalog_inputs(spark, data_dir)
+def _reference_logs(spark: SparkSession, data_dir: str, name: str, entities: Sequence[str] = cat.ENTITIES):
+    """Inputs of ``entities`` with the brand and category changelogs, as far as they are among them."""
+    inputs = catalog_inputs(spark, data_dir, entities)
     buckets = buckets_for(inputs)
     store = Store.new_run(spark, name)
-    brand_log = store.materialize("brand_changelog", changelog_of(cat.brand_decisions(inputs, buckets)))
-    category_log = store.materialize("category_changelog", changelog_of(cat.category_decisions(inputs, buckets)))
+    brand_log = category_log = None
+    if "brand" in entities:
+        brand_log = store.materialize("brand_changelog", changelog_of(cat.brand_decisions(inputs, buckets)))
+    if "category" in entities:
+        category_log = store.materialize("category_changelog", changelog_of(cat.category_decisions(inputs, buckets)))
     return inputs, buckets, store, brand_log, category_log
 
 
 def product_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product upserts passing the brand and category checks, with stored references embedded."""
-    inputs, buckets, _, brand_log, category_log = _reference_logs(spark, data_dir, "product_enriched")
-    enriched = cat.enrich_products(cat.product_upserts(inputs.product_commands), brand_log, category_log, inputs, buckets)
+    inputs, buckets, store, brand_log, category_log = _reference_logs(spark, data_dir, "product_enriched")
+    upserts = cat.product_upserts(inputs.product_commands)
+    enriched = cat.enrich_products(upserts, brand_log, category_log, inputs, buckets, materialize=store.materialize)
     return enriched.select(
         "seq",
         F.col("value.id").alias("id"),
@@ -185,7 +195,7 @@ def stored_reference_columns(brand: bool = True, category: bool = True) -> list:
 
 def brand_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current brand table."""
-    inputs = catalog_inputs(spark, data_dir)
+    inputs = catalog_inputs(spark, data_dir, ["brand"])
     store = Store.new_run(spark, "brand_table")
     log = store.materialize("brand_changelog", changelog_of(cat.brand_decisions(inputs, buckets_for(inputs))))
     return views.table_view("brand", store.write_table("brand", latest_by_key(log, initial=inputs.prior_brands)))
@@ -193,7 +203,7 @@ def brand_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current category table."""
-    inputs = catalog_inputs(spark, data_dir)
+    inputs = catalog_inputs(spark, data_dir, ["category"])
     store = Store.new_run(spark, "category_table")
     log = store.materialize("category_changelog", changelog_of(cat.category_decisions(inputs, buckets_for(inputs))))
     return views.table_view("category", store.write_table("category", latest_by_key(log, initial=inputs.prior_categories)))

@@ -103,7 +103,7 @@ def table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changelog_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand changelog appended as one batch, then the same batch again, and read back."""
-    inputs = catalog_inputs(spark, data_dir)
+    inputs = catalog_inputs(spark, data_dir, ["brand"])
     store = Store.new_run(spark, "changelog_sink")
     log = store.materialize("brand_changelog", changelog_of(cat.brand_decisions(inputs, Buckets.measure(inputs.commands(), "seq"))))
     store.append_changelog("brand", log, batch_id=0)

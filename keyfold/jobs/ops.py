@@ -77,7 +77,7 @@ def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lookup(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    inputs, buckets, _, brand_log, category_log = _reference_logs(spark, data_dir, f"{entity}_lookup")
+    inputs, buckets, _, brand_log, category_log = _reference_logs(spark, data_dir, f"{entity}_lookup", [entity])
     commands = inputs.brand_commands if entity == "brand" else inputs.category_commands
     log = brand_log if entity == "brand" else category_log
     prior = inputs.prior_brands if entity == "brand" else inputs.prior_categories
@@ -111,7 +111,7 @@ def status_transition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product upserts with the brand stored at their position; unknown brands dropped."""
-    inputs, buckets, _, brand_log, _ = _reference_logs(spark, data_dir, "enrich_brand")
+    inputs, buckets, _, brand_log, _ = _reference_logs(spark, data_dir, "enrich_brand", ["brand", "product"])
     hits = cat.lookup_brand(cat.product_upserts(inputs.product_commands), brand_log, inputs.prior_brands, buckets)
     return hits.where(F.col("brand").isNotNull()).select(
         "seq", F.col("value.id").alias("id"), F.col("value.name").alias("name"), F.col("value.status").alias("status"),
@@ -121,7 +121,7 @@ def enrich_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product upserts with the category stored at their position; unknown categories dropped."""
-    inputs, buckets, _, _, category_log = _reference_logs(spark, data_dir, "enrich_category")
+    inputs, buckets, _, _, category_log = _reference_logs(spark, data_dir, "enrich_category", ["category", "product"])
     hits = cat.lookup_category(cat.product_upserts(inputs.product_commands), category_log, inputs.prior_categories, buckets)
     return hits.where(F.col("category").isNotNull()).select(
         "seq", F.col("value.id").alias("id"), F.col("value.name").alias("name"), F.col("value.status").alias("status"),
@@ -144,7 +144,8 @@ def enrich_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, data_dir: str, name: str):
     inputs, buckets, store, brand_log, category_log = _reference_logs(spark, data_dir, name)
-    enriched = cat.enrich_products(cat.product_upserts(inputs.product_commands), brand_log, category_log, inputs, buckets)
+    upserts = cat.product_upserts(inputs.product_commands)
+    enriched = cat.enrich_products(upserts, brand_log, category_log, inputs, buckets, materialize=store.materialize)
     return inputs, buckets, store, store.materialize("product_enriched", enriched)
 
 

@@ -82,12 +82,14 @@ def catalog_diff(spark: SparkSession, data_dir: str, first: int | None = None, s
     return diff_catalogs(tables_at(r, inputs, first), tables_at(r, inputs, second))
 
 
-def seq_ranges(inputs: cat.CatalogInputs, parts: int) -> list[tuple[int, int]]:
-    """``parts`` consecutive, non-overlapping seq ranges covering every command."""
+def seq_ranges(inputs: cat.CatalogInputs, parts: int, after: int | None = None) -> list[tuple[int, int]]:
+    """``parts`` consecutive, non-overlapping seq ranges covering every command (past ``after``)."""
     seqs = None
     for log in inputs.commands():
         s = log.select("seq")
         seqs = s if seqs is None else seqs.unionByName(s)
+    if after is not None:
+        seqs = seqs.where(F.col("seq") > after)
     row = seqs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     lo, hi = row["lo"], row["hi"]
     if lo is None:
@@ -96,6 +98,18 @@ def seq_ranges(inputs: cat.CatalogInputs, parts: int) -> list[tuple[int, int]]:
     return [(lo + i * step, min(hi, lo + (i + 1) * step - 1)) for i in range(parts) if lo + i * step <= hi]
 
 
+def planned_ranges(inputs: cat.CatalogInputs, store: Store, parts: int) -> list[tuple[int, int]]:
+    """The ranges of all passes, fixed by the first start; commands that came later make one more."""
+    schema = "first bigint, last bigint"
+    stored = [store.path("plan", p) for p in store.finished("plan")]
+    ranges = [tuple(r) for r in store.spark.read.schema(schema).parquet(*stored).orderBy("first").collect()] if stored else []
+    later = seq_ranges(inputs, 1, ranges[-1][1]) if ranges else seq_ranges(inputs, parts)
+    if later:
+        plan = store.spark.createDataFrame(later, schema).coalesce(1)
+        plan.write.mode("overwrite").parquet(store.path("plan", f"from-{later[0][0]}"))
+    return ranges + later
+
+
 def backfill(inputs: cat.CatalogInputs, store: Store, parts: int) -> cat.CatalogResult | None:
     """Replay the logs range by range, each pass starting from the tables the previous one wrote.
 
@@ -105,7 +119,7 @@ def backfill(inputs: cat.CatalogInputs, store: Store, parts: int) -> cat.Catalog
     """
     buckets = buckets_for(inputs)
     result = None
-    for i, (lo, hi) in enumerate(seq_ranges(inputs, parts)):
+    for i, (lo, hi) in enumerate(planned_ranges(inputs, store, parts)):
         if store.has_marker(f"pass_{i}"):
             continue
         prev = {e: (store.table(e, i - 1) if i else None) for e in cat.ENTITIES}
@@ -137,7 +151,7 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = catalog_inputs(spark, data_dir)
     store = Store.new_run(spark, "product_history")
     buckets = buckets_for(inputs)
-    r = run_and_store(inputs, store, buckets)
+    r = run_and_store(inputs, store, buckets, write_tables=False)
     v = version_intervals(r.product_changelog, buckets=buckets, initial=inputs.prior_products)
     return v.select(
         "key", "valid_from", "valid_to",
@@ -149,7 +163,7 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand version with the positions between which it was live."""
-    inputs = catalog_inputs(spark, data_dir)
+    inputs = catalog_inputs(spark, data_dir, ["brand"])
     buckets = buckets_for(inputs)
     store = Store.new_run(spark, "brand_history")
     log = store.materialize("brand_changelog", changelog_of(cat.brand_decisions(inputs, buckets)))
@@ -165,7 +179,7 @@ def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = catalog_inputs(spark, data_dir)
     store = Store.new_run(spark, "changelog_compaction")
-    r = run_and_store(inputs, store, buckets_for(inputs))
+    r = run_and_store(inputs, store, buckets_for(inputs), write_tables=False)
     compacted = compact(r.product_changelog.select("seq", "key", "value"))
     out = store.materialize("compacted/product/version=1", compacted)
     return views.changelog_view("product", out)
@@ -174,7 +188,7 @@ def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """New commands merged into stored tables, rewriting only the key ranges they touch."""
     inputs = catalog_inputs(spark, data_dir)
-    tables = TableStore.create(Store.new_run(spark, "catalog_incremental_merge"))
+    tables = TableStore(Store.new_run(spark, "catalog_incremental_merge"))
     tables.initialize({"brand": inputs.prior_brands, "category": inputs.prior_categories, "product": inputs.prior_products})
     merge_batch(tables, replace(inputs, prior_brands=None, prior_categories=None, prior_products=None), batch_name="batch-0")
     merge_batch(tables, replace(inputs, prior_brands=None, prior_categories=None, prior_products=None), batch_name="batch-0")

@@ -40,9 +40,9 @@ def _same(_: str, df: DataFrame) -> DataFrame:
 class CatalogInputs:
     """Three command logs ``(seq, key, value)`` and the tables ``(key, value)`` they start from."""
 
-    brand_commands: DataFrame
-    category_commands: DataFrame
-    product_commands: DataFrame
+    brand_commands: DataFrame | None
+    category_commands: DataFrame | None
+    product_commands: DataFrame | None
     prior_brands: DataFrame | None = None
     prior_categories: DataFrame | None = None
     prior_products: DataFrame | None = None
@@ -58,7 +58,8 @@ class CatalogInputs:
         )
 
     def commands(self) -> list[DataFrame]:
-        return [self.brand_commands, self.category_commands, self.product_commands]
+        """The logs in use; a job of one entity leaves the others out."""
+        return [c for c in (self.brand_commands, self.category_commands, self.product_commands) if c is not None]
 
 
 @dataclass(frozen=True)

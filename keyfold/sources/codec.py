@@ -2,7 +2,7 @@
 
 Values are UTF-8 JSON objects.  Decoding is strict and runs entirely in built-in expressions:
 the bytes must be valid UTF-8, parse as one JSON document (``try_parse_json``: no single quotes,
-no truncation, no duplicate keys), be an object, and every known field must be a string, null or
+no truncation, no duplicate keys) with nothing after it, be an object, and every known field must be a string, null or
 missing (nested references: an object, null or missing, whose known fields follow the same
 rule).  ``schema_of_variant`` gives the exact JSON type of each field, so a number where a
 string belongs is rejected rather than turned into text.  Unknown fields are ignored.
@@ -69,10 +69,13 @@ def decode(raw: DataFrame) -> DataFrame:
     """
     value_text = F.col("value").cast("string")
     usable = F.col("value").isNotNull() & (F.length("value") > 0) & F.is_valid_utf8(value_text)
+    # The parser stops at the end of the first value.  What follows it can't fit into both wrappers.
+    wrapped = [F.concat(F.lit(a), value_text, F.lit(b)) for a, b in (("[", "]"), ('{"v":', "}"))]
+    alone = F.try_parse_json(wrapped[0]).isNotNull() & F.try_parse_json(wrapped[1]).isNotNull()
     parsed = raw.select(
         "*",
         F.col("key").cast("string").alias("key_text"),
-        F.when(usable, F.try_parse_json(value_text)).alias("__v"),
+        F.when(usable & alone, F.try_parse_json(value_text)).alias("__v"),
     )
     paths = _paths()
     typed = parsed.select(

@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a local folder only when none is configured."""
+    """The cluster's shared checkpoint folder; a local session without one gets a temporary folder."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not d:
         # a local session without a configured folder; later calls find it as the checkpoint dir
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keyfold-"))
@@ -83,8 +85,8 @@ class Store:
         return self.spark.read.parquet(p)
 
     def table_versions(self, entity: str) -> list[int]:
-        names = _children(self.spark, self.path("tables", entity))
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+        """Versions that are written in full."""
+        return sorted(int(n.split("=", 1)[1]) for n in self.finished("tables", entity) if n.startswith("version="))
 
     def table(self, entity: str, version: int | None = None) -> DataFrame | None:
         versions = self.table_versions(entity)
@@ -114,6 +116,14 @@ class Store:
             p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
             self._intermediate.remove(name)
 
+    def children(self, *parts: str) -> list[str]:
+        """Names of the folders in a folder; none if it doesn't exist."""
+        return _children(self.spark, self.path(*parts))
+
+    def finished(self, *parts: str) -> list[str]:
+        """Names of the datasets in a folder that were written to the end."""
+        return [c for c in self.children(*parts) if self.exists(*parts, c, "_SUCCESS")]
+
     def exists(self, *parts: str) -> bool:
         return _exists(self.spark, self.path(*parts))
 

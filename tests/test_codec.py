@@ -25,6 +25,10 @@ RAW = [
     (13, "in-products", None, b'{"name": " Pi\xc3\xb1a", "brand": {"name": "Ramo"}, "category": null}', None),
     (14, "in-brands", None, b"null", "value is not a JSON object"),
     (15, "in-other", None, b"{}", "unknown topic"),
+    (16, "in-brands", None, b'{"name": "Ramo"} x', "value is not valid JSON"),
+    (17, "in-brands", None, b'{"name": "Ramo"}{"name": "b"}', "value is not valid JSON"),
+    (18, "in-brands", None, b'{"name": "Ramo"}, "w": 1', "value is not valid JSON"),
+    (19, "in-brands", None, b'{"name": "Ramo"}] x', "value is not valid JSON"),
     (1, "in-brands", b"Ramo", b'{"name": "Ramo", "picture": "p", "status": "PENDING", "extra": 3}', None),
 ]
 
@@ -45,7 +49,7 @@ def test_decode_reasons_and_values(spark):
     assert ok[12]["name"] == "Café " and ok[12]["parent"] is None and ok[12]["id"] is None
     assert ok[13]["name"] == " Piña" and ok[13]["brand_name"] == "Ramo" and ok[13]["category_name"] is None
     q = codec.quarantined_records(decoded).collect()
-    assert len(q) == 11 and all(r["reason"] for r in q)
+    assert len(q) == 15 and all(r["reason"] for r in q)
 
 
 def test_encode_then_decode_gives_back_every_command(spark):

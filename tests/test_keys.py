@@ -43,4 +43,5 @@ def test_joined_key_treats_null_as_empty_and_does_not_escape(spark):
 def test_fold():
     assert fold("  Crèmé  BRÛLÉE\t x ") == fold(unicodedata.normalize("NFC", "crèmé brûlée x"))
     assert fold(None) == ""
+    assert fold("\u0390") == fold("\u0390".upper())  # a Greek letter that upper case takes apart
     assert fold("A  b") == fold("a b")
