@@ -143,6 +143,6 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under a model that a seventh of the documents took no part in."""
     docs = read(spark, data_dir, "documents")
     part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
-    docs = docs.select("doc_id", "text", F.col("lang").alias("kind"), (part == 2).alias("held_out"), (part != 2).alias("training"))
+    docs = docs.select("doc_id", "text", (part == 2).alias("held_out"), (part != 2).alias("training"))
     model = scoring.WordModel(docs, Store.new_run(spark, "score_documents"))
     return model.scores(["doc_id", "held_out"])
