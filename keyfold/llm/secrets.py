@@ -28,6 +28,15 @@ class Rule:
     least: int = 0
 
 
+#: What may stand between the lines of a key: line ends, also escaped ones, and marks of quotes and comments.
+_BETWEEN = r"""(?:[\s>#*|"',]|\\[nrt])*+"""
+#: A private key up to its END line or, where that is missing, to its last base64 line.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:-{0,4}[^-])*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BETWEEN}[A-Za-z-]++: [^\n\\]*+)*+(?:{_BETWEEN}[A-Za-z0-9+/]{{16,}}+=*+)++"
+    rf"""(?:{_BETWEEN}[A-Za-z0-9+/]++=*+(?=[\x20\t\r"',]*(?:\n|\\n|$)))?|)"""
+)
+
 RULES = (
     Rule(
         "assign",
@@ -39,7 +48,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("key", PRIVATE_KEY),
 )
 
 #: Alternatives of one pattern that are told apart; beyond them a part counts as any text.
@@ -54,8 +63,8 @@ def required_texts(pattern: str) -> list[str]:
     Understands literals, groups, alternatives and repeats; anything else is a gap.
     """
     body = re.sub(r"^\(\?i\)", "", pattern)
-    token = re.compile(r"\\x[0-9A-Fa-f]{2}|\\.|\[\^?\]?[^\]]*\]|\(\?:|.", re.DOTALL)
-    repeat = re.compile(r"[*+?]|\{(\d+)[^}]*\}")
+    token = re.compile(r"\\x[0-9A-Fa-f]{2}|\\.|\[\^?\]?[^\]]*\]|\(\?[:=]|.", re.DOTALL)
+    repeat = re.compile(r"([*+?]|\{(\d+)[^}]*\})[+?]?")
 
     def joined(before: list[str], after: list[str]) -> list[str]:
         both = [a + b for a, b in product(before, after)]
@@ -69,17 +78,19 @@ def required_texts(pattern: str) -> list[str]:
                 done, now, at = done + now, [""], at + 1
                 continue
             part = token.match(body, at)[0]
-            if part in ("(", "(?:"):
+            if part in ("(", "(?:", "(?="):
                 texts, at = alternatives(at + len(part))
                 at += 1
+                if part == "(?=":
+                    texts = [GAP]
             else:
                 at += len(part)
                 texts = [GAP if part[0] in "[\\.^$" and not re.fullmatch(r"\\[^A-Za-z0-9]", part) else part[-1]]
             if times := repeat.match(body, at):
                 at = times.end()
-                if times[0] == "?":
+                if times[1] == "?":
                     texts = [*texts, ""]
-                elif times[0] == "*" or times[1] == "0":
+                elif times[1] == "*" or times[2] == "0":
                     texts = [GAP]
                 else:
                     texts = [t + GAP for t in texts]
