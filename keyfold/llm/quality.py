@@ -3,9 +3,13 @@
 Each rule rejects documents in which some measure, such as symbols per word, exceeds a cutoff.  The
 possible cutoffs are fixed beforehand.  One counts as safe in a stratum if the labelled good
 documents there rule out, by an exact binomial test, that it rejects more than the allowed share of
-good ones.  The test level is divided by the number of tests (Bonferroni), so with the stated
-confidence all chosen cutoffs keep their promise at once.  Where labels are too few to certify a
-cutoff, its rule rejects nothing.
+good ones.  A rule's cutoffs are tested from mild to strict up to the first failure, which needs no
+correction.  The test level is divided by the number of rules and strata (Bonferroni), so with the
+stated confidence all chosen cutoffs keep their promise at once.
+
+Strata with too few labels to certify anything share the cutoffs of a pool: these strata together and,
+if that isn't enough, the next larger ones.  There the promise holds for the pool as a whole.  If even
+all labels are too few, the rules reject nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ CUTOFFS = [round(0.01 * 1.25**k, 6) for k in range(28)]
 #: Terms of the binomial sum that are added one by one; a bound stands for the rest.
 TERMS = 2000
 
+#: Names the pool of strata; a stratum of its own is named by "=" and its value.
+POOL = "pool"
+
 BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
@@ -142,24 +149,35 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, store: Store) -> D
         .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("junk"))
     )
     # From here on there are at most as many rows as strata, rules and cutoffs.
+    counts = store.materialize("label_counts", counts)
+    strata = counts.groupBy("stratum").agg((F.sum("good") / len(rules)).alias("good"))
+    tests, share = len(rules) * (strata.count() + 1), FALSE_REJECTIONS / len(rules)
+    # With fewer good documents not even a cutoff that rejects none of them is safe.
+    least = math.log(ERROR_LEVEL / tests) / math.log1p(-share)
+    smaller = F.coalesce(F.sum("good").over(Window.orderBy("good", "stratum").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    own = F.when(F.col("good") >= least, F.concat(F.lit("="), "stratum"))
+    strata = strata.select("stratum", own.alias("own"), F.when(own.isNull() | (smaller < least), POOL).alias("pool"))
+    parts = strata.select("stratum", F.explode(F.array_compact(F.array("own", "pool"))).alias("part"))
+    counts = counts.join(parts, "stratum").groupBy("part", "rule", "level").agg(F.sum("good").alias("good"), F.sum("junk").alias("junk"))
     levels = F.explode(F.sequence(F.lit(0), F.lit(len(CUTOFFS)))).alias("level")
-    grid = counts.select("stratum", "rule").distinct().select("stratum", "rule", levels)
-    counts = grid.join(counts, ["stratum", "rule", "level"], "left").fillna(0, ["good", "junk"])
-    every, above = Window.partitionBy("stratum", "rule"), Window.partitionBy("stratum", "rule").orderBy(F.desc("level"))
+    grid = counts.select("part", "rule").distinct().select("part", "rule", levels)
+    counts = grid.join(counts, ["part", "rule", "level"], "left").fillna(0, ["good", "junk"])
+    every, above = Window.partitionBy("part", "rule"), Window.partitionBy("part", "rule").orderBy(F.desc("level"))
     tried = counts.select(
-        "stratum", "rule", "level",
+        "part", "rule", "level",
         F.sum("good").over(every).alias("n"),
         F.sum("good").over(above).alias("lost"),
         F.sum("junk").over(above).alias("caught"),
     ).where("level > 0")
-    tests = F.lit(len(rules) * len(CUTOFFS)) * F.size(F.collect_set("stratum").over(Window.partitionBy()))
-    tried = tried.withColumn("tests", tests)
-    risk = binomial_tail(F.col("n"), F.col("lost"), FALSE_REJECTIONS / len(rules))
-    safe = tried.where((risk * F.col("tests") <= ERROR_LEVEL) & (F.col("caught") > F.col("lost")))
-    best = safe.groupBy("stratum", "rule").agg(F.max(F.struct(F.col("caught") - F.col("lost"), "level"))["level"].alias("level"))
+    # The risk grows from mild to strict cutoffs, so the safe ones are those before the first failure.
+    risk = binomial_tail(F.col("n"), F.col("lost"), share)
+    safe = tried.where((risk * tests <= ERROR_LEVEL) & (F.col("caught") > F.col("lost")))
+    best = safe.groupBy("part", "rule").agg(F.max(F.struct(F.col("caught") - F.col("lost"), "level"))["level"].alias("level"))
     cutoff = F.get(F.lit(CUTOFFS), F.col("level") - 1)
-    chosen = best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", cutoff))).alias("cutoffs"))
-    return store.materialize("cutoffs", chosen)
+    chosen = best.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("rule", cutoff))).alias("cutoffs"))
+    every_stratum = measured.select("stratum").distinct().join(strata, "stratum", "left")
+    part = F.coalesce("own", F.lit(POOL)).alias("part")
+    return store.materialize("cutoffs", every_stratum.select("stratum", part).join(chosen, "part").drop("part"))
 
 
 def with_verdicts(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -69,11 +69,23 @@ def judged(spark, docs, labels):
 def test_certified_cutoffs_reject_junk_and_keep_good_documents(spark):
     docs, labels = made_up(spark, 3000)
     verdicts, cutoffs = judged(spark, docs, labels)
-    assert [r["stratum"] for r in cutoffs.collect()] == ["many"]
+    assert sorted(r["stratum"] for r in cutoffs.collect()) == ["few", "many"]
     rows = verdicts.join(labels.where("quality is not null"), "doc_id").groupBy("stratum", "quality").agg(F.avg(F.col("kept").cast("int")))
     shares = {(s, q): share for s, q, share in rows.collect()}
     assert shares["many", 0] == 0 and shares["many", 1] > 0.99
-    assert shares["few", 0] == shares["few", 1] == 1
+    assert shares["few", 0] == 0 and shares["few", 1] > 0.9
+
+
+def test_few_labels_and_none_get_the_cutoffs_of_a_pool(spark):
+    docs, labels = made_up(spark, 1000)
+    langs = F.when(F.col("doc_id") % 100 == 7, "none").otherwise(F.concat(F.lit("l"), F.col("doc_id") % 3))
+    docs = docs.withColumn("lang", langs)
+    labels = labels.where("doc_id % 100 != 7")
+    verdicts, cutoffs = judged(spark, docs, labels)
+    assert sorted(r["stratum"] for r in cutoffs.collect()) == ["l0", "l1", "l2", "none"]
+    rows = verdicts.select("stratum", "measures.n_symbols", "kept").collect()
+    junk = [r for r in rows if r["n_symbols"] > 100]
+    assert {r["stratum"] for r in junk} == {"l0", "l1", "l2", "none"} and not any(r["kept"] for r in junk)
 
 
 def test_without_labels_only_the_base_rules_reject(spark):
