@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontamination, licenses, packing, quality, scoring, secrets, sharding, similarity, warc
+from keyfold.llm import decontamination, licenses, packing, quality, ranking, scoring, secrets, sharding, similarity, warc
 from keyfold.llm.tokens import token_ids
 from keyfold.sources.store import Store
 
@@ -96,6 +96,15 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    store = Store.new_run(spark, "rank_documents")
+    items = read(spark, data_dir, "benchmark").select("item_id", "text")
+    items = store.materialize("queries", items.withColumn("query", F.monotonically_increasing_id()))
+    index = ranking.SearchIndex(read(spark, data_dir, "documents"), store)
+    return index.search(items.select("query", "text")).join(items, "query").select("item_id", "rank", "doc_id", "score")
+
+
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document under links of 85 % equal four-word shingles."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
