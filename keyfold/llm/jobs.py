@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontamination, licenses, packing, quality, ranking, scoring, secrets, sharding, similarity, warc
+from keyfold.llm import decontamination, licenses, packing, quality, ranking, scoring, secrets, sharding, similarity, vector_codes, warc
 from keyfold.llm.tokens import token_ids
 from keyfold.sources.store import Store
 
@@ -105,6 +105,19 @@ def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(items.select("query", "text")).join(items, "query").select("item_id", "rank", "doc_id", "score")
 
 
+def encode_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for each embedding, with what it loses, for the vector and for all of its label."""
+    store = Store.new_run(spark, "encode_embeddings")
+    fitted = vector_codes.VectorCodes(read(spark, data_dir, "embeddings"), store, id="vec_id", vector="embedding", label="label")
+    fitted.fit()
+    coded = store.materialize("codes", fitted.codes())
+    # Written first: Spark then knows how few labels there are, and can split a large one if it has to sort.
+    by_label = store.materialize("label_errors", coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    joined = coded.alias("c").join(by_label.alias("l"), F.col("c.label").eqNullSafe(F.col("l.label")))
+    digest = F.lit(fitted.codebooks_sha256()).alias("codebooks_sha256")
+    return joined.select(F.col("id").alias("vec_id"), "code", "error", "label_error", digest)
+
+
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document under links of 85 % equal four-word shingles."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
