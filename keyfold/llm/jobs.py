@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.llm import decontamination, licenses, packing, quality, ranking, scoring, secrets, sharding, similarity, vector_codes, warc
+from keyfold.llm.main_text import with_main_text
 from keyfold.llm.tokens import token_ids
 from keyfold.sources.store import Store
 
@@ -118,6 +119,13 @@ def encode_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(F.col("id").alias("vec_id"), "code", "error", "label_error", digest)
 
 
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without what its markup or a comparison with its neighbour shows to be furniture."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = with_main_text(pages, Store.new_run(spark, "extract_main_text"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document under links of 85 % equal four-word shingles."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
