@@ -190,6 +190,6 @@ def catalog_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = catalog_inputs(spark, data_dir)
     tables = TableStore(Store.new_run(spark, "catalog_incremental_merge"))
     tables.initialize({"brand": inputs.prior_brands, "category": inputs.prior_categories, "product": inputs.prior_products})
-    merge_batch(tables, replace(inputs, prior_brands=None, prior_categories=None, prior_products=None), batch_name="batch-0")
-    merge_batch(tables, replace(inputs, prior_brands=None, prior_categories=None, prior_products=None), batch_name="batch-0")
+    merge_batch(tables, replace(inputs, prior_brands=None, prior_categories=None, prior_products=None), "new commands")
+    merge_batch(tables, replace(inputs, prior_brands=None, prior_categories=None, prior_products=None), "new commands")
     return views.catalog_view(*(tables.read(e) for e in cat.ENTITIES))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +39,23 @@ def _same(_: str, df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CatalogInputs:
-    """Three command logs ``(seq, key, value)`` and the tables ``(key, value)`` they start from."""
+    """Three command logs ``(seq, key, value)`` and the tables ``(key, value)`` they start from.
+
+    ``prior_products`` may be a function that gives the part of a large table holding some keys.
+    """
 
     brand_commands: DataFrame | None
     category_commands: DataFrame | None
     product_commands: DataFrame | None
     prior_brands: DataFrame | None = None
     prior_categories: DataFrame | None = None
-    prior_products: DataFrame | None = None
+    prior_products: DataFrame | Callable[[DataFrame], DataFrame] | None = None
+
+    def products_at(self, *keyed: DataFrame) -> DataFrame | None:
+        """The prior products, or of a large table at least those with a ``key`` of ``keyed``."""
+        if self.prior_products is None or isinstance(self.prior_products, DataFrame):
+            return self.prior_products
+        return self.prior_products(reduce(DataFrame.unionByName, [k.select("key") for k in keyed]))
 
     def up_to(self, last_seq: int) -> CatalogInputs:
         """The same inputs with only the commands at or before ``last_seq``."""
@@ -247,9 +257,9 @@ def run_catalog(
     category_log = materialize("category_changelog", changelog_of(category_decisions(inputs, buckets)))
     pending = product_upserts(inputs.product_commands).where(F.col("value").getField("status") == F.lit(PENDING))
     enriched = materialize("product_enriched", enrich_products(pending, brand_log, category_log, inputs, buckets, materialize=materialize))
-    decisions = product_existence(
-        branch_attempts(enriched), product_deletes(inputs.product_commands), inputs.prior_products, buckets
-    )
+    attempts, deletes = branch_attempts(enriched), product_deletes(inputs.product_commands)
+    prior_products = inputs.products_at(attempts, deletes)
+    decisions = product_existence(attempts, deletes, prior_products, buckets)
     product_log = materialize("product_changelog", product_changelog_of(decisions))
     return CatalogResult(
         brand_changelog=brand_log,
@@ -257,7 +267,7 @@ def run_catalog(
         product_changelog=product_log,
         brand_table=latest_by_key(brand_log, initial=inputs.prior_brands),
         category_table=latest_by_key(category_log, initial=inputs.prior_categories),
-        product_table=latest_by_key(product_log, initial=inputs.prior_products),
+        product_table=latest_by_key(product_log, initial=prior_products),
     )
 
 
@@ -309,7 +319,8 @@ def audit(inputs: CatalogInputs, buckets: Buckets, materialize: Materialize = _s
         F.lit(None).cast("string").alias("key"),
     ).where(F.col("outcome").isNotNull())
     enriched = checked.where(F.col("brand").isNotNull() & F.col("category").isNotNull() & pending)
-    decisions = product_existence(branch_attempts(enriched), product_deletes(pc), inputs.prior_products, buckets)
+    attempts = branch_attempts(enriched)
+    decisions = product_existence(attempts, product_deletes(pc), inputs.products_at(attempts, product_deletes(pc)), buckets)
     per_command = decisions.where(F.col("branch") != "delete").groupBy("seq").agg(
         F.max(F.when(F.col("branch") == "update", F.col("accepted"))).alias("u"),
         F.max(F.when(F.col("branch") == "create", F.col("accepted"))).alias("c"),

@@ -59,6 +59,11 @@ def command_log(value: StructType) -> StructType:
     )
 
 
+def changelog(value: StructType) -> StructType:
+    """Accepted changes: the position of the command, the key, and the new value or null for a delete."""
+    return StructType([StructField("seq", LongType()), StructField("key", StringType()), StructField("value", value)])
+
+
 def keyed_table(value: StructType) -> StructType:
     """A materialized table: one value per key."""
     return StructType([StructField("key", StringType()), StructField("value", value)])

@@ -8,6 +8,8 @@ is created for it.  Layout::
     <root>/tables/<entity>/version=<n>/       keyed snapshot of the table after batch n
     <root>/quarantine/<name>/batch_id=<n>/    rejected input with a reason
     <root>/work/<name>/                       intermediate results that cut lineage
+    <root>/merged/<entity>/batch-<n>/         parts of tables that batches are merged into
+    <root>/commits/<n>.json                   which of those parts are current after batch n
 
 Writing batch n always replaces ``batch_id=<n>`` as a whole, so a retried batch leaves exactly
 one copy of its rows, and readers of a dataset see every batch once.
@@ -18,6 +20,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -63,6 +66,11 @@ class Store:
         """A fresh store for one run of a job, under the shared folder."""
         return cls(spark, f"{shared_dir(spark)}/keyfold/{name}/{uuid.uuid4().hex}")
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str | None, name: str) -> Store:
+        """The store in ``folder``, which may have been in use before; without a folder, a fresh one."""
+        return cls(spark, folder) if folder else cls.new_run(spark, name)
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
@@ -71,6 +79,10 @@ class Store:
         """Write one batch of a changelog; rewriting the same batch replaces it."""
         log.write.mode("overwrite").parquet(self.path("changelog", entity, f"batch_id={batch_id}"))
 
+    def changelog_batch(self, entity: str, batch_id: int) -> DataFrame:
+        """One batch of an entity's changelog, as it was written."""
+        return self.spark.read.parquet(self.path("changelog", entity, f"batch_id={batch_id}"))
+
     def changelog(self, entity: str) -> DataFrame | None:
         """Every batch of an entity's changelog, with its ``batch_id``; None before the first."""
         p = self.path("changelog", entity)
@@ -127,6 +139,42 @@ class Store:
     def exists(self, *parts: str) -> bool:
         return _exists(self.spark, self.path(*parts))
 
+    # small files ----------------------------------------------------------------------------
+    def _file(self, *parts: str):
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(*parts))
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def files(self, *parts: str) -> list[str]:
+        """Names of the files in a folder; none if it doesn't exist."""
+        p, fs = self._file(*parts)
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+    def read_text(self, *parts: str) -> str:
+        p, fs = self._file(*parts)
+        stream = fs.open(p)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def put_text(self, text: str, *parts: str) -> bool:
+        """Write a file that readers see whole or not at all; False if there is one of that name already."""
+        jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
+        target, fs = self._file(*parts)
+        draft, _ = self._file(*parts[:-1], f".{parts[-1]}.{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(text.encode("utf-8"))
+        stream.close()
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        try:
+            files.rename(draft, target, gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+        except Py4JJavaError:
+            fs.delete(draft, False)
+            if fs.exists(target):
+                return False
+            raise
+        return True
+
     def write_marker(self, name: str) -> None:
         self.spark.createDataFrame([(name,)], "done string").write.mode("overwrite").parquet(self.path("markers", name))
 

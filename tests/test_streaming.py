@@ -3,6 +3,7 @@
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +12,16 @@ from helpers import read_log, read_prior
 
 import model
 from keyfold import schemas
+from keyfold.functions.keys import category_key
 from keyfold.plans import catalog as cat
+from keyfold.plans.merge import TableStore, audited
 from keyfold.sources import logs
 from keyfold.sources.store import Store
 from keyfold.streaming import ops as sops
-from keyfold.streaming.catalog import catalog_handler, deduplicated_commands, published_tables, run_batches
+from keyfold.streaming.catalog import (
+    CatalogBatches, batch_metrics, deduplicated_commands, published_changelog, published_tables, run_batches, running_outcome_counts, service_tables,
+    start_catalog_stream, start_raw_stream,
+)
 
 
 def frozen(v):
@@ -66,12 +72,12 @@ def priors(spark, src):
     return {e: logs.read_prior(spark, src, e) for e in cat.ENTITIES}
 
 
-def check(store, m, prior=None):
-    t = published_tables(store, prior)
+def check(store, m):
+    t = published_tables(store)
     assert sorted(((r["key"], frozen(r["value"])) for r in t["product"].collect()), key=repr) == sorted(
         ((k, frozen(v)) for k, v in m.products.items()), key=repr)
     assert sorted(r["key"] for r in t["brand"].collect()) == sorted(m.brands)
-    log = store.changelog("product").select("seq", "key", "value").collect()
+    log = published_changelog(store, "product").select("seq", "key", "value").collect()
     assert sorted(((r["seq"], r["key"], frozen(r["value"])) for r in log), key=repr) == sorted(
         ((s, k, frozen(v)) for s, k, v in m.changelog["product"]), key=repr)
 
@@ -93,19 +99,19 @@ def test_stream_in_several_batches_with_restart_and_copy(spark, src, scratch):
     staged, store = f"{scratch}/in", Store(spark, f"{scratch}/out")
     first_seq = {e: read_log(src, f"{e}_commands")[0][0] for e in cat.ENTITIES}
     stage(src, staged, ranges[:2])
-    handler = catalog_handler(sources(spark, staged), store, priors(spark, src), rows_per_bucket=50, snapshot_every=3)
+    handler = CatalogBatches(service_tables(store, priors(spark, src), rows_per_part=40), rows_per_bucket=50)
     wait(run_batches(deduplicated_commands(sources(spark, staged)), handler, f"{scratch}/ck"))
     stage(src, staged, ranges[2:], first=2, copy_of=first_seq)
-    handler = catalog_handler(sources(spark, staged), store, priors(spark, src), rows_per_bucket=50, snapshot_every=3)
+    handler = CatalogBatches(service_tables(store, priors(spark, src), rows_per_part=40), rows_per_bucket=50)
     wait(run_batches(deduplicated_commands(sources(spark, staged)), handler, f"{scratch}/ck"))
     assert store.changelog("product").select("batch_id").distinct().count() >= 4
-    check(store, expected(src), priors(spark, src))
+    check(store, expected(src))
 
 
 def test_batch_cut_short_is_redone_without_duplicates(spark, src, scratch):
     staged, store = f"{scratch}/in", Store(spark, f"{scratch}/out")
     stage(src, staged, cuts(src, 3))
-    handler = catalog_handler(sources(spark, staged), store, priors(spark, src))
+    handler = CatalogBatches(service_tables(store, priors(spark, src)))
     failed = []
 
     def failing(batch, batch_id):
@@ -117,7 +123,7 @@ def test_batch_cut_short_is_redone_without_duplicates(spark, src, scratch):
     with pytest.raises(Exception):
         wait(run_batches(deduplicated_commands(sources(spark, staged)), failing, f"{scratch}/ck"))
     wait(run_batches(deduplicated_commands(sources(spark, staged)), handler, f"{scratch}/ck"))
-    check(store, expected(src), priors(spark, src))
+    check(store, expected(src))
 
 
 def test_dedup_tap_and_table_streams(spark, src, scratch):
@@ -134,17 +140,102 @@ def test_dedup_tap_and_table_streams(spark, src, scratch):
 
 
 def test_audit_stream_counts(spark, src, scratch):
-    from keyfold.streaming.catalog import running_outcome_counts
-
     staged, store = f"{scratch}/in", Store(spark, f"{scratch}/out")
     stage(src, staged, cuts(src, 2))
-    handler = catalog_handler(sources(spark, staged), store, priors(spark, src), audit=True)
+    handler = CatalogBatches(service_tables(store, priors(spark, src)), audit=True)
     wait(run_batches(deduplicated_commands(sources(spark, staged)), handler, f"{scratch}/ck"))
     m = expected(src)
-    got = sorted(tuple(r) for r in spark.read.parquet(store.path("audit")).select("entity", "seq", "outcome", "key").collect())
+    got = sorted(tuple(r) for r in audited(TableStore(store)).select("entity", "seq", "outcome", "key").collect())
     assert got == sorted(m.audit)
     counts = {(r["entity"], r["outcome"]): r["commands"] for r in running_outcome_counts(store).collect()}
     want = {}
     for ent, _, outcome, _ in m.audit:
         want[(ent, outcome)] = want.get((ent, outcome), 0) + 1
     assert counts == want
+
+
+def test_service_goes_on_where_it_stopped_and_taps_see_each_change_once(spark, src, scratch):
+    ranges = cuts(src, 3)
+    staged, store, sink = f"{scratch}/in", Store(spark, f"{scratch}/service"), Store(spark, f"{scratch}/tap")
+    for first, part in ((0, ranges[:2]), (2, ranges[2:])):
+        stage(src, staged, part, first=first)
+        wait(start_catalog_stream(sources(spark, staged), store, prior=priors(spark, src)))
+        wait(sops.start_changelog_tap(store, "product", sink, batches_at_once=1))
+        # What a batch that isn't committed has written so far is seen by nobody.
+        store.append_changelog("product", published_changelog(store, "product").drop("batch_id"), TableStore(store).next_batch())
+    m = expected(src)
+    check(store, m)
+    seen = [(r["seq"], r["key"], frozen(r["value"])) for r in sink.changelog("product").select("seq", "key", "value").collect()]
+    assert sorted(seen, key=repr) == sorted(((s, k, frozen(v)) for s, k, v in m.changelog["product"]), key=repr)
+
+
+def test_raw_records_decode_and_apply_in_one_stream(spark, scratch):
+    """Two runs on one folder, the second with copies of earlier records, equal one run over everything."""
+    src = data_dir("odd")
+    table = pq.read_table(f"{src}/raw_records.parquet")
+    half = sorted(table["seq"].to_pylist())[len(table) // 2]
+    parts = [table.filter(pc.less_equal(table["seq"], half)), pa.concat_tables([table.filter(pc.greater(table["seq"], half)), table.slice(0, 20)])]
+    tables, logged = {}, {}
+    for name, pieces in (("once", [table]), ("twice", parts)):
+        store = Store(spark, f"{scratch}/{name}")
+        os.makedirs(f"{scratch}/{name}-in")
+        for i, piece in enumerate(pieces):
+            pq.write_table(piece, f"{scratch}/{name}-in/{i}.parquet")
+            raw = logs.stream_declared(spark, f"{scratch}/{name}-in", schemas.RAW_RECORDS)
+            wait(start_raw_stream(raw, store, prior=priors(spark, src)))
+        t = published_tables(store)
+        tables[name] = {e: sorted(((r["key"], frozen(r["value"])) for r in t[e].collect()), key=repr) for e in cat.ENTITIES}
+        logged[name] = {e: sorted(tuple(r) for r in published_changelog(store, e).select("seq", "key").collect()) for e in cat.ENTITIES}
+        counts = batch_metrics(store).groupBy().sum("commands", "changes", "quarantined").first()
+        assert counts[0] + counts[2] == len(set(table["seq"].to_pylist()))
+        assert counts[1] == sum(map(len, logged[name].values()))
+        assert spark.read.parquet(store.path("quarantine", "raw_records")).where("reason is not null").count() == counts[2] > 0
+    assert tables["once"] == tables["twice"] and logged["once"] == logged["twice"]
+    assert all(tables["once"].values())
+
+
+def test_keyed_state_creates_if_absent(spark, scratch):
+    src = data_dir("odd")
+    table = pq.read_table(f"{src}/category_commands.parquet")
+    seqs = sorted(table["seq"].to_pylist())
+    edges = [seqs[0], seqs[len(seqs) // 3], seqs[len(seqs) // 3 + 1], seqs[2 * len(seqs) // 3], seqs[-1]]
+    os.makedirs(f"{scratch}/in")
+    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
+        last = pc.less_equal(table["seq"], hi) if i == 3 else pc.less(table["seq"], hi)
+        copies = table.filter(pc.less(table["seq"], lo)).slice(0, 5)
+        pq.write_table(pa.concat_tables([table.filter(pc.and_(pc.greater_equal(table["seq"], lo), last)), copies]), f"{scratch}/in/{i}.parquet")
+        commands = logs.stream_declared(spark, f"{scratch}/in", schemas.command_log(schemas.CATEGORY))
+        wait(sops.start_create_if_absent(commands, f"{scratch}/out", f"{scratch}/ck", key_of=category_key("value"),
+                                         initial=logs.read_prior(spark, src, "category")))
+    m = model.run({"category": read_log(src, "category_commands")}, {"category": read_prior(src, "prior_categories")})
+    got = [(r["seq"], r["key"], frozen(r["value"])) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(got, key=repr) == sorted(((s, k, frozen(v)) for s, k, v in m.changelog["category"]), key=repr)
+
+
+def test_table_and_enrichment_streams(spark, src, scratch):
+    staged, m = f"{scratch}/in", expected(src)
+    stage(src, staged, cuts(src, 2))
+    store = Store(spark, f"{scratch}/enrich")
+    wait(sops.start_enrich(*(sources(spark, staged)[e] for e in ("brand", "product")), store, f"{scratch}/ck1", prior_brands=priors(spark, src)["brand"]))
+    want = [(s, v) for s, v in brands_at_commands(src)]
+    got = [(r["seq"], r["brand_name"], r["brand_picture"]) for r in spark.read.parquet(store.path("enriched")).collect()]
+    assert sorted(got, key=repr) == sorted(((s, v["name"], v["picture"]) for s, v in want), key=repr)
+    assert {r["key"]: frozen(r["value"]) for r in TableStore(store).read("brand").collect()} == {k: frozen(v) for k, v in m.brands.items()}
+    changes = logs.stream_declared(spark, store.path("changelog", "brand", "batch_id=*"), schemas.changelog(schemas.BRAND), maxFilesPerTrigger=1)
+    table = Store(spark, f"{scratch}/table")
+    wait(sops.start_table(changes, table, "brand", f"{scratch}/ck2", initial=priors(spark, src)["brand"]))
+    assert {r["key"]: frozen(r["value"]) for r in TableStore(table).read("brand").collect()} == {k: frozen(v) for k, v in m.brands.items()}
+
+
+def brands_at_commands(src):
+    """Product commands with the brand stored when each is applied."""
+    m, rows = model.Model(), {}
+    m.brands.update(read_prior(src, "prior_brands"))
+    for entity in ("brand", "product"):
+        for seq, key, value in read_log(src, f"{entity}_commands"):
+            rows.setdefault((seq, entity), (key, value))
+    for (seq, entity), (key, value) in sorted(rows.items()):
+        if entity == "brand":
+            m.apply("brand", seq, key, value)
+        elif value is not None and (brand := m.brands.get((value["brand"] or {}).get("name") or "")) is not None:
+            yield seq, brand
