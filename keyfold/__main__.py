@@ -11,13 +11,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from keyfold.jobs import core, io, ops, quality, streams, timetravel
+from keyfold.jobs import core, io, ops, quality, streams, timetravel, upkeep
 from keyfold.session import catalog_session
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (core, ops, quality, timetravel, io, streams):
+    for module in (core, ops, quality, timetravel, io, streams, upkeep):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

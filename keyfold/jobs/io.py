@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,16 @@ from keyfold.operators.create_if_absent import changelog_of
 from keyfold.operators.scan import Buckets
 from keyfold.plans import catalog as cat
 from keyfold.plans import views
+from keyfold.plans.merge import TableStore, merge_batch
 from keyfold.schemas import TOPIC_OF
 from keyfold.sources import codec, logs, uploads
+from keyfold.sources.publish import CommandLogs
 from keyfold.sources.store import Store
 
 
+PRIOR_FIELD = {"brand": "prior_brands", "category": "prior_categories", "product": "prior_products"}
+
+
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records decoded into typed commands; undecodable ones quarantined with a reason."""
     store = Store.new_run(spark, "decode_records")
@@ -29,8 +36,8 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return codec.encode(pc)
 
 
-def catalog_from_records(spark: SparkSession, raw: DataFrame, store: Store) -> cat.CatalogResult:
-    """Decode raw records, quarantine failures, and run the catalog from empty tables."""
+def catalog_from_records(spark: SparkSession, raw: DataFrame, store: Store, prior: Mapping[str, DataFrame] | None = None) -> cat.CatalogResult:
+    """Decode raw records, quarantine failures, and run the catalog from the ``prior`` tables, or from empty ones."""
     decoded = store.materialize("decoded", codec.decode(raw))
     store.quarantine("raw_records", codec.quarantined_records(decoded))
     records = codec.decoded_records(decoded)
@@ -38,6 +45,7 @@ def catalog_from_records(spark: SparkSession, raw: DataFrame, store: Store) -> c
         brand_commands=codec.as_commands(records, TOPIC_OF["brand"]),
         category_commands=codec.as_commands(records, TOPIC_OF["category"]),
         product_commands=codec.as_commands(records, TOPIC_OF["product"]),
+        **{PRIOR_FIELD[e]: table for e, table in (prior or {}).items()},
     )
     return run_and_store(inputs, store, Buckets.measure([records], "seq"))
 
@@ -49,41 +57,34 @@ def catalog_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.catalog_view(r.brand_table, r.category_table, r.product_table)
 
 
-def publish_commands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload lines turned into commands; invalid lines quarantined."""
-    store = Store.new_run(spark, "publish_commands")
+def publish_commands(spark: SparkSession, data_dir: str, folder: str | None = None, name: str = "catalog_uploads") -> DataFrame:
+    """Upload lines turned into commands and appended to the command logs; invalid lines quarantined.
+
+    What is appended lies in ``folder``.  There, a publication of the same ``name`` is made only once.
+    """
+    store = Store.at(spark, folder, "publish_commands")
     classified = uploads.classify(logs.read_uploads(spark, data_dir))
     store.quarantine("uploads", uploads.quarantined(classified))
-    return uploads.published(classified)
+    commands = uploads.published(classified)
+    CommandLogs(spark, data_dir, store).publish(name, commands)
+    return commands
 
 
-def catalog_upload_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload lines applied as commands to the prior catalog tables, in (received, upload_id) order."""
-    store = Store.new_run(spark, "catalog_upload_import")
+def catalog_upload_import(spark: SparkSession, data_dir: str, folder: str | None = None, name: str = "catalog_uploads") -> DataFrame:
+    """Upload lines appended to the command logs, and applied to the prior catalog tables in (received, upload_id) order.
+
+    In a ``folder`` that has been in use, a publication of the same ``name`` is neither made nor applied again.
+    """
+    store = Store.at(spark, folder, "catalog_upload_import")
     classified = uploads.classify(logs.read_uploads(spark, data_dir))
     store.quarantine("uploads", uploads.quarantined(classified))
-    existing = catalog_inputs(spark, data_dir)
-    last = None
-    for log in existing.commands():
-        m = log.agg(F.max("seq")).first()[0]
-        last = m if last is None or (m is not None and m > last) else last
-    numbered = store.materialize("commands", uploads.with_seq(uploads.published(classified), (last or 0) + 1))
-    generated = uploads.command_logs(numbered)
-    written = {}
-    for entity, log in generated.items():
-        path = store.path("commands", entity, "batch_id=0")
-        log.write.mode("overwrite").parquet(path)
-        written[entity] = spark.read.parquet(path)
-    inputs = cat.CatalogInputs(
-        brand_commands=written["brand"],
-        category_commands=written["category"],
-        product_commands=written["product"],
-        prior_brands=existing.prior_brands,
-        prior_categories=existing.prior_categories,
-        prior_products=existing.prior_products,
-    )
-    r = run_and_store(inputs, store, Buckets.measure([numbered], "seq"))
-    return views.catalog_view(r.brand_table, r.category_table, r.product_table)
+    command_logs = CommandLogs(spark, data_dir, store)
+    command_logs.publish(name, uploads.published(classified))
+    tables = TableStore(store)
+    tables.initialize({e: logs.read_prior(spark, data_dir, e) for e in cat.ENTITIES})
+    published = [command_logs.published(e, name) for e in cat.ENTITIES]
+    merge_batch(tables, cat.CatalogInputs(*published), f"upload {name}")
+    return views.catalog_view(*(tables.read(e) for e in cat.ENTITIES))
 
 
 def table_export(spark: SparkSession, data_dir: str) -> DataFrame:

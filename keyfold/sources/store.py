@@ -175,6 +175,13 @@ class Store:
             raise
         return True
 
+    def move(self, source: tuple[str, ...], target: tuple[str, ...]) -> None:
+        """Give a folder of this store, made by it, another place in it."""
+        (old, fs), (new, _) = self._file(*source), self._file(*target)
+        fs.mkdirs(new.getParent())
+        if not fs.rename(old, new):
+            raise OSError(f"{old} could not be moved to {new}")
+
     def write_marker(self, name: str) -> None:
         self.spark.createDataFrame([(name,)], "done string").write.mode("overwrite").parquet(self.path("markers", name))
 
