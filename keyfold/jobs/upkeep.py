@@ -225,5 +225,5 @@ def with_next(rows: DataFrame, ends: DataFrame, buckets: Buckets) -> DataFrame:
     """
     events = rows.unionByName(ends.select(F.col("until_seq").alias("seq"), "until_seq"), allowMissingColumns=True)
     events = events.select("*", F.lit(0).alias("all"), (-F.col("seq")).alias("back"), F.col("until_seq").isNull().cast("int").alias("place"))
-    found = state_before(events, keys=["all"], order=["back", "place"], values={"end": F.col("until_seq")}, buckets=buckets)
+    found = state_before(events, keys=["all"], order=["back", "place"], values={"end": F.col("until_seq")}, buckets=buckets.backwards())
     return found.where("until_seq is null").select(*rows.columns, F.col("prev_end").alias("until_seq"))

@@ -24,7 +24,7 @@ is the one on (key, bucket), and the result is exact for any bucket width.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,16 +34,22 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 
+# Beyond this many stretches of their own width, ranges are left as uneven as they are.
+MOST_STRETCHES = 200
+
+
 @dataclass(frozen=True)
 class Buckets:
-    """Width of the order-column ranges a scan splits keys into.
+    """Ranges of the order column that a scan splits keys into, each of about the same number of rows.
 
+    ``stretches`` lists where ranges of another width begin: ``(start, width, number of the first)``.
     ``single`` marks an input small enough (at most ``rows_per_bucket`` rows) that no key can be
     large; scans then use one window per key instead of the bucketed plan.
     """
 
-    width: int
+    stretches: tuple[tuple[int, int, int], ...] = ((0, 1, 0),)
     single: bool = False
+    mirrored: bool = False
 
     @staticmethod
     def measure(
@@ -51,31 +57,66 @@ class Buckets:
         column: str = "seq",
         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     ) -> Buckets:
-        """Choose a width from the range and row count of ``column`` over ``frames``.
+        """Choose ranges by how the values of ``column`` lie over ``frames``.
 
-        One small aggregation job reads only that column (pruned at the Parquet scan).
+        One small aggregation job reads only that column (pruned at the Parquet scan).  Inputs of more
+        than one range are counted per range, and crowded ranges are cut again, so a few outlying
+        values don't leave all others in one range.
         """
-        frames = list(frames)
         cols = None
         for f in frames:
             part = f.select(F.col(column).cast("long").alias("o"))
             cols = part if cols is None else cols.unionByName(part)
         if cols is None:
-            return Buckets(1)
+            return Buckets(single=True)
         row = cols.agg(F.min("o").alias("lo"), F.max("o").alias("hi"), F.count("o").alias("n")).first()
-        return Buckets.from_stats(row["lo"], row["hi"], row["n"], rows_per_bucket)
+        buckets = Buckets.from_stats(row["lo"], row["hi"], row["n"], rows_per_bucket)
+        while not buckets.single and len(buckets.stretches) < MOST_STRETCHES:
+            per_range = cols.groupBy(buckets.of("o").alias("b")).agg(F.min("o").alias("lo"), F.max("o").alias("hi"), F.count("o").alias("n"))
+            crowded = per_range.where((F.col("n") > 4 * rows_per_bucket) & (F.col("lo") < F.col("hi"))).orderBy("lo").limit(MOST_STRETCHES).collect()
+            if not crowded:
+                break
+            buckets = buckets._cut([(r["lo"], r["hi"], r["n"]) for r in crowded], rows_per_bucket)
+        return buckets
 
     @staticmethod
     def from_stats(lo: int | None, hi: int | None, n: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Buckets:
+        """Ranges of equal width for ``n`` values that lie evenly between ``lo`` and ``hi``."""
         if not n or lo is None or hi is None:
-            return Buckets(1, single=True)
-        span = int(hi) - int(lo) + 1
-        width = -(-span * max(1, rows_per_bucket) // n)
-        return Buckets(int(max(1, min(width, (1 << 62)))), single=n <= rows_per_bucket)
+            return Buckets(single=True)
+        return Buckets(((int(lo), _width(int(lo), int(hi), n, rows_per_bucket), 0),), single=n <= rows_per_bucket)
+
+    def _cut(self, crowded: list[tuple[int, int, int]], rows_per_bucket: int) -> Buckets:
+        starts = {start: width for start, width, _ in self.stretches}
+        for lo, hi, n in crowded:
+            around = max((s for s in starts if s <= lo), default=min(starts))
+            # Behind the crowded range, the old width goes on, unless another stretch begins there.
+            starts.setdefault(hi + 1, starts[around])
+            starts[lo] = _width(lo, hi, n, rows_per_bucket)
+        ordered = sorted(starts.items())
+        numbered, first = [(*ordered[0], 0)], (ordered[1][0] - 1) // ordered[0][1] + 1
+        for (start, width), (end, _) in zip(ordered[1:], [*ordered[2:], ordered[-1]]):
+            numbered.append((start, width, first))
+            first += -(-(end - start) // width)
+        return replace(self, stretches=tuple(numbered))
+
+    def backwards(self) -> Buckets:
+        """The same ranges for a scan over the negated order column."""
+        return replace(self, mirrored=not self.mirrored)
 
     def of(self, column: str) -> Column:
-        """Bucket of each row: integer division, monotone in the order column."""
-        return F.expr(f"`{column}` div {self.width}")
+        """Bucket of each row, monotone in the order column."""
+        value = f"(-`{column}`)" if self.mirrored else f"`{column}`"
+        bucket = f"{value} div {self.stretches[0][1]}"
+        if len(self.stretches) > 1:
+            later = [f"WHEN {value} >= {start} THEN {first} + ({value} - {start}) div {width}" for start, width, first in self.stretches[:0:-1]]
+            bucket = f"CASE {' '.join(later)} ELSE {bucket} END"
+        return F.expr(f"-({bucket})" if self.mirrored else bucket)
+
+
+def _width(lo: int, hi: int, n: int, rows_per_bucket: int) -> int:
+    span = hi - lo + 1
+    return int(max(1, min(-(-span * max(1, rows_per_bucket) // n), 1 << 62)))
 
 
 def state_before(

@@ -75,7 +75,7 @@ def version_intervals(
         keys=["key"],
         order=["__rseq"],
         values={"next_seq": F.col("seq")},
-        buckets=buckets,
+        buckets=buckets.backwards(),
     )
     logged = nxt.where(F.col("value").isNotNull()).select(
         "key",

@@ -66,8 +66,7 @@ def quarantined(classified: DataFrame) -> DataFrame:
 def with_seq(commands: DataFrame, start: int, rows_per_bucket: int = 1 << 20) -> DataFrame:
     """Number the commands from ``start`` in (received, upload_id) order."""
     micros = commands.withColumn("__us", F.unix_micros(F.col("received").cast("timestamp")))
-    stats = micros.agg(F.min("__us").alias("lo"), F.max("__us").alias("hi"), F.count("__us").alias("n")).first()
-    b = Buckets.from_stats(stats["lo"], stats["hi"], stats["n"], rows_per_bucket)
+    b = Buckets.measure([micros], "__us", rows_per_bucket)
     return number_rows(micros, ["received", "upload_id"], start=start, bucket_column="__us", buckets=b).drop("__us")
 
 

@@ -33,7 +33,7 @@ def brute(rows, initial):
 def test_state_before_matches_brute_force(spark, rows, initial, rows_per_bucket):
     df = spark.createDataFrame(rows, "k string, o long, s int, val int")
     init = spark.createDataFrame(list(initial.items()), "k string, last int") if initial else None
-    b = Buckets.from_stats(min(r[1] for r in rows), max(r[1] for r in rows), len(rows), rows_per_bucket)
+    b = Buckets.measure([df], "o", rows_per_bucket)
     got = state_before(df, ["k"], ["o", "s"], {"last": F.col("val")}, buckets=b, initial=init)
     result = {(r["k"], r["o"], r["s"]): r["prev_last"] for r in got.collect()}
     assert result == brute(rows, initial)
@@ -46,3 +46,23 @@ def test_copies_are_dropped_and_do_not_see_each_other(spark):
         b = Buckets.from_stats(1, 3, 5, rpb)
         got = sorted(tuple(r) for r in state_before(df, ["k"], ["o"], {"v": F.col("val")}, buckets=b).select("o", "prev_v").collect())
         assert got == [(1, None), (2, 5), (3, 7)]
+
+
+def test_outlying_positions_leave_a_hot_key_spread_over_many_buckets(spark):
+    dense = [*range(-500, 4000), *range(10**9, 10**9 + 3000, 3)]
+    values = [*dense, 5 * 10**12, -(10**15), 1 << 60]
+    df = spark.createDataFrame([(v,) for v in values], "o long")
+    b = Buckets.measure([df], "o", 50)
+    for buckets, column, sign in ((b, "o", 1), (b.backwards(), "back", -1)):
+        rows = df.withColumn("back", -df["o"]).select("o", buckets.of(column).alias("b")).collect()
+        found = [r["b"] for r in sorted(rows, key=lambda r: sign * r["o"])]
+        assert found == sorted(found)
+        assert max(found.count(x) for x in set(found)) <= 4 * 50 + 1
+
+
+def test_a_scan_backwards_sees_later_rows(spark):
+    rows = [("k", o, o) for o in [*range(300), 10**12]]
+    df = spark.createDataFrame(rows, "k string, o long, val long").withColumn("back", -F.col("o"))
+    b = Buckets.measure([df], "o", 20)
+    got = state_before(df, ["k"], ["back"], {"v": F.col("val")}, buckets=b.backwards())
+    assert {r["o"]: r["prev_v"] for r in got.collect()} == {**{o: o + 1 for o in range(299)}, 299: 10**12, 10**12: None}
