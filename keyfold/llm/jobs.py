@@ -129,8 +129,9 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document under links of 85 % equal four-word shingles."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    join = similarity.ShingleJoin(docs, Store.new_run(spark, "group_similar_documents"), width=4, percent=85)
-    grouped = similarity.smallest_of_group(join.groups(["doc_id"]), "doc_id", "component_id")
+    store = Store.new_run(spark, "group_similar_documents")
+    join = similarity.ShingleJoin(docs, store, width=4, percent=85)
+    grouped = similarity.smallest_of_group(join.groups(["doc_id"]), "doc_id", "component_id", store)
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 

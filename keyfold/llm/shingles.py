@@ -70,7 +70,9 @@ class Fragments:
 
     There are some fragments to spare: similar sets share more than ``spare``.  So each set may do
     without that many signatures, as long as all sets leave them out in the same order.  First to go
-    are weak fragments, of one shingle or none; then those that most sets share.
+    are weak fragments, of one shingle or none; then those that most sets share.  A set with weak ones to
+    spare never names them.  A set with more of them than it may do without keeps all its others: what
+    it shares with a set of the first kind is among those.
     """
 
     RATIO = 1.5
@@ -93,8 +95,8 @@ class Fragments:
         return edges, mix(np.arange(n, dtype=np.uint64) + np.uint64(k << 40)), spare
 
     def signatures(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The signatures, and for each a number made of its size class, a bit for weak, and 16 bits for
-        how many signatures of this class the set may still do without."""
+        """The signatures, and for each a number made of its size class, a bit for weak, and 16 bits for the
+        place, among the set's signatures of this class, up to which it may be left out."""
         n = len(shingles)
         if not n:
             return np.array([], np.int64), np.array([], np.int64)
@@ -113,7 +115,7 @@ class Fragments:
             if spent <= spare:
                 found, weak = found[strong], weak[strong]
             out.append(found)
-            rooms.append((k << 17) + (weak.astype(np.int64) << 16) + (spare - spent if spent <= spare else spare))
+            rooms.append((k << 17) + (weak.astype(np.int64) << 16) + (spare - spent if spent <= spare else np.where(weak, spare, 0)))
         return np.concatenate(out).view(np.int64), np.concatenate(rooms)
 
 

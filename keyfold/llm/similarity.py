@@ -103,7 +103,8 @@ class ShingleJoin:
             both = stars.unionByName(others)
             groups = connected_components(both, lambda name, df: self.store.materialize(f"all_{name}", df))
         found = profiles.select(*keep, F.col("n").alias("n_shingles"), "node")
-        found = found.join(groups, "node", "left")
+        # Copies are one node.  Between two written tables, Spark can split the many rows of one.
+        found = found.join(self.store.materialize("groups", groups), "node", "left")
         return found.select(*keep, "n_shingles", F.coalesce("component", "node").alias("group"))
 
     def _postings(self, profiles: DataFrame) -> DataFrame:
@@ -178,7 +179,8 @@ class ShingleJoin:
         return links
 
 
-def smallest_of_group(grouped: DataFrame, value: str, name: str) -> DataFrame:
+def smallest_of_group(grouped: DataFrame, value: str, name: str, store: Store) -> DataFrame:
     """Add the smallest ``value`` of each ``group``; rows without a group keep their own."""
-    smallest = grouped.where("group is not null").groupBy("group").agg(F.min(value).alias(name))
+    grouped = store.materialize("grouped", grouped)
+    smallest = store.materialize("smallest", grouped.where("group is not null").groupBy("group").agg(F.min(value).alias(name)))
     return grouped.join(smallest, "group", "left").withColumn(name, F.when(F.col("group").isNull(), F.col(value)).otherwise(F.col(name)))
