@@ -53,7 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     stored = placed(docs)
     grouped = similarity.ShingleJoin(stored, store, width=5, percent=80).groups(["doc_id", *PLACE]).where("group is not null")
     grouped = store.materialize("grouped", grouped.withColumn("rank", F.struct(F.col("doc_id").isNull(), "doc_id", *PLACE)))
-    first = grouped.groupBy("group").agg(F.min("rank").alias("first"))
+    first = store.materialize("first", grouped.groupBy("group").agg(F.min("rank").alias("first")))
     copies = store.materialize("copies", grouped.join(first, "group").where("rank != first").select(PLACE))
     return stored.join(copies, PLACE, "left_anti").select(docs.columns)
 
