@@ -2,9 +2,12 @@
 
 import pytest
 from conftest import data_dir
+from pyspark.errors import StreamingQueryException
 
 from keyfold import schemas
 from keyfold.sources import logs
+from keyfold.sources.store import Store
+from keyfold.streaming.catalog import published_changelog, start_catalog_stream
 
 
 def test_declared_read_keeps_null_keys_values_and_copies(spark):
@@ -24,3 +27,28 @@ def test_other_schema_is_rejected(spark, scratch):
         logs.read_declared(spark, path, schemas.command_log(schemas.BRAND))
     with pytest.raises(logs.SchemaMismatch):
         logs.stream_declared(spark, path, schemas.command_log(schemas.BRAND))
+
+
+def test_one_file_of_another_schema_among_many_is_rejected(spark, scratch):
+    declared = schemas.command_log(schemas.BRAND)
+    good = logs.read_commands(spark, data_dir("sf0.001"), "brand")
+    good.repartition(5).write.parquet(f"{scratch}/log")
+    assert logs.read_declared(spark, f"{scratch}/log", declared).count() == good.count()
+    for name, bad in (("less", good.drop("ts")), ("more", good.withColumn("x", good["seq"])), ("other", good.withColumn("seq", good["seq"].cast("string")))):
+        folder = f"{scratch}/{name}"
+        good.repartition(3).write.parquet(folder)
+        bad.coalesce(1).write.mode("append").parquet(folder)
+        for read in (logs.read_declared, logs.stream_declared):
+            with pytest.raises(logs.SchemaMismatch):
+                read(spark, folder, declared)
+
+
+def test_a_late_file_of_another_schema_stops_the_service(spark, scratch):
+    good = logs.read_commands(spark, data_dir("sf0.001"), "brand")
+    good.write.parquet(f"{scratch}/log")
+    source = {"brand": logs.stream_declared(spark, f"{scratch}/log", schemas.command_log(schemas.BRAND))}
+    good.drop("ts").withColumn("seq", good["seq"] + 10**15).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    store = Store(spark, f"{scratch}/service")
+    with pytest.raises(StreamingQueryException, match="SchemaMismatch"):
+        start_catalog_stream(source, store).awaitTermination()
+    assert published_changelog(store, "brand") is None
