@@ -17,6 +17,7 @@ from keyfold.operators.scan import DEFAULT_ROWS_PER_BUCKET, Buckets
 from keyfold.operators.tables import latest_by_key
 from keyfold.plans import catalog as cat
 from keyfold.plans import views
+from keyfold.plans.validation import require_ordered
 from keyfold.sources import logs
 from keyfold.sources.store import Store
 
@@ -215,7 +216,11 @@ def product_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole batch job: three changelogs written, three current tables returned as one frame."""
+    """The whole batch job: three changelogs written, three current tables returned as one frame.
+
+    Stops before it writes anything if log positions don't order the commands unambiguously.
+    """
+    require_ordered({e: logs.read_commands(spark, data_dir, e) for e in cat.ENTITIES})
     r = _catalog(spark, data_dir, "catalog_snapshot")
     return views.catalog_view(r.brand_table, r.category_table, r.product_table)
 

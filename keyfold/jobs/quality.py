@@ -10,6 +10,7 @@ from keyfold.functions.text import folded_text
 from keyfold.jobs.core import _catalog, buckets_for, catalog_inputs, category_table, run_and_store
 from keyfold.operators.components import connected_components
 from keyfold.plans import catalog as cat
+from keyfold.plans.validation import log_order_problems, require_ordered
 from keyfold.sources import logs
 from keyfold.sources.store import Store
 
@@ -160,38 +161,14 @@ def inert_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store.new_run(spark, "inert_commands").quarantine("inert_commands", listed)
 
 
-class UnorderedLogs(RuntimeError):
-    """Log positions do not order the command logs unambiguously."""
-
-
-def log_order_problems(command_logs: dict[str, DataFrame]) -> DataFrame:
-    """``seq, problem`` for each seq in several logs ('shared') or with differing copies ('conflict').
-
-    Copies are compared on every column, nulls equal to nulls, by grouping on the whole row.
-    """
-    tagged = None
-    conflict = None
-    for entity, log in command_logs.items():
-        t = log.select("seq").distinct().select(F.lit(entity).alias("entity"), "seq")
-        tagged = t if tagged is None else tagged.unionByName(t)
-        variants = log.groupBy("seq", "ts", "key", "value").agg(F.count(F.lit(1)).alias("n"))
-        c = variants.groupBy("seq").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") > 1).select("seq")
-        conflict = c if conflict is None else conflict.unionByName(c)
-    shared = tagged.groupBy("seq").agg(F.count(F.lit(1)).alias("logs")).where(F.col("logs") > 1).select(
-        "seq", F.lit("shared").alias("problem")
-    )
-    return shared.unionByName(conflict.distinct().select("seq", F.lit("conflict").alias("problem")))
-
-
 def command_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seq values that break the ordering contract of the three logs."""
     return log_order_problems({e: logs.read_commands(spark, data_dir, e) for e in cat.ENTITIES})
 
 
 def require_ordered_logs(spark: SparkSession, data_dir: str) -> None:
-    """Stop a catalog job before it starts when the logs are not unambiguously ordered."""
-    if command_log_validation(spark, data_dir).limit(1).count():
-        raise UnorderedLogs(f"command logs under {data_dir} share or conflict in seq values")
+    """Raise when the logs are not unambiguously ordered; ``catalog_snapshot`` checks this before it starts."""
+    require_ordered({e: logs.read_commands(spark, data_dir, e) for e in cat.ENTITIES})
 
 
 # Sketches for planning --------------------------------------------------------------------------

@@ -2,15 +2,18 @@
 
 import random
 
+import pytest
 from conftest import data_dir
 from helpers import read_log, read_prior
 
 import model
 from keyfold import schemas
 from keyfold.functions.text import fold
-from keyfold.jobs import quality
+from keyfold.jobs import core, quality
 from keyfold.operators.components import connected_components
 from keyfold.plans import catalog as cat
+from keyfold.plans.validation import UnorderedLogs
+from keyfold.sources import logs
 from keyfold.sources.store import Store
 
 
@@ -133,3 +136,13 @@ def test_log_order_problems(spark):
     product = spark.createDataFrame([], schemas.command_log(schemas.PRODUCT))
     got = sorted(tuple(r) for r in quality.log_order_problems({"brand": brand, "category": category, "product": product}).collect())
     assert got == [(1, "shared"), (2, "conflict")]
+
+
+def test_ambiguous_logs_stop_the_catalog_job(spark, scratch):
+    d = data_dir("sf0.001")
+    for name in ("brand_commands", "category_commands", "product_commands", "prior_brands", "prior_categories", "prior_products"):
+        spark.read.parquet(f"{d}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    taken = logs.read_commands(spark, d, "product").limit(1).first()["seq"]
+    spark.createDataFrame([(taken, None, "x", None)], schemas.command_log(schemas.BRAND)).write.mode("append").parquet(f"{scratch}/brand_commands.parquet")
+    with pytest.raises(UnorderedLogs, match=str(taken)):
+        core.catalog_snapshot(spark, scratch)
