@@ -7,10 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.jobs.core import buckets_for, catalog_inputs, run_and_store
+from keyfold.jobs.core import buckets_for, catalog_inputs, run_and_store, stored_catalog
 from keyfold.operators.create_if_absent import changelog_of
 from keyfold.operators.ordering import discrete_quantile
-from keyfold.operators.tables import compact, latest_by_key, version_intervals
+from keyfold.operators.tables import latest_by_key, version_intervals
 from keyfold.plans import catalog as cat
 from keyfold.plans import views
 from keyfold.plans.merge import TableStore, merge_batch
@@ -137,10 +137,13 @@ def backfill(inputs: cat.CatalogInputs, store: Store, parts: int) -> cat.Catalog
     return result
 
 
-def catalog_backfill(spark: SparkSession, data_dir: str, parts: int = 7) -> DataFrame:
-    """The catalog rebuilt in ``parts`` consecutive seq ranges; equals the one-pass snapshot."""
+def catalog_backfill(spark: SparkSession, data_dir: str, parts: int = 7, folder: str | None = None) -> DataFrame:
+    """The catalog rebuilt in ``parts`` consecutive seq ranges; equals the one-pass snapshot.
+
+    With ``folder``, a backfill that was stopped there goes on after its last finished range.
+    """
     inputs = catalog_inputs(spark, data_dir)
-    store = Store.new_run(spark, "catalog_backfill")
+    store = Store.at(spark, folder, "catalog_backfill")
     backfill(inputs, store, parts)
     last = store.table_versions("brand")[-1]
     return views.catalog_view(*(store.table(e, last) for e in cat.ENTITIES))
@@ -171,18 +174,11 @@ def brand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select("key", "valid_from", "valid_to", F.col("value.picture").alias("picture"), F.col("value.status").alias("status"))
 
 
-def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product changelog compacted to its last row per key, tombstones kept.
-
-    The compacted segment is written as a new version next to the full one; a reader picks the
-    highest version whose write completed, so the replacement is all-or-nothing.
-    """
-    inputs = catalog_inputs(spark, data_dir)
-    store = Store.new_run(spark, "changelog_compaction")
-    r = run_and_store(inputs, store, buckets_for(inputs), write_tables=False)
-    compacted = compact(r.product_changelog.select("seq", "key", "value"))
-    out = store.materialize("compacted/product/version=1", compacted)
-    return views.changelog_view("product", out)
+def changelog_compaction(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The stored product changelog replaced, at once for all its readers, by its last row per key, tombstones kept."""
+    tables = stored_catalog(spark, data_dir, Store.at(spark, folder, "changelog_compaction"))
+    tables.compact_changelog("product")
+    return views.changelog_view("product", tables.changelog("product"))
 
 
 def catalog_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

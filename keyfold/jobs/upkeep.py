@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.keys import brand_key, category_key, or_empty
-from keyfold.jobs.core import _catalog, buckets_for, catalog_inputs, run_and_store
-from keyfold.jobs.io import catalog_from_records
+from keyfold.jobs.core import _catalog, buckets_for, catalog_inputs, run_and_store, stored_catalog
+from keyfold.jobs.io import catalog_from_records, catalog_upload_import
 from keyfold.operators.scan import Buckets, state_before
 from keyfold.plans import catalog as cat
 from keyfold.plans import views
-from keyfold.plans.merge import TableStore, audited, merge_batch, merge_changes
+from keyfold.plans.merge import TableStore, audited, merge_changes
 from keyfold.sources import logs
+from keyfold.sources.publish import CommandLogs
 from keyfold.sources.store import Store
 
 
-def stored_catalog(spark: SparkSession, data_dir: str, store: Store, audit: bool = False) -> TableStore:
-    """The catalog of the command logs as stored tables; in a store that has them already, nothing is done."""
-    inputs = catalog_inputs(spark, data_dir)
-    tables = TableStore(store)
-    tables.initialize({"brand": inputs.prior_brands, "category": inputs.prior_categories, "product": inputs.prior_products})
-    merge_batch(tables, inputs, "command logs", audit=audit)
-    return tables
-
-
 #: Batches that recover dropped commands are written under this name and a number.
 RETRY = "retry "
 
@@ -110,6 +104,54 @@ def product_copy_refresh(spark: SparkSession, data_dir: str, folder: str | None
     return views.table_view("product", tables.read("product"))
 
 
+# Undoing uploads --------------------------------------------------------------------------------
+
+def full_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All tables as one: ``entity``, ``key`` and the ``fields`` of the stored value, null where an entity lacks them."""
+    listed = [c for c, _ in views.PRODUCT_FIELDS] + ["parent", "picture"]
+    out = None
+    for entity, table in tables.items():
+        view = views.table_view(entity, table)
+        fields = [(F.col(c) if c in view.columns else F.lit(None)).cast("string").alias(c) for c in listed]
+        flat = view.select(F.lit(entity).alias("entity"), "key", F.struct(*fields).alias("fields"))
+        out = flat if out is None else out.unionByName(flat)
+    return out
+
+
+def differences(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], *, gone: str, new: str, other: str) -> DataFrame:
+    """``entity``, ``key``, ``change`` and the ``fields`` afterwards, for every key whose stored fields differ, nulls equal to nulls."""
+    both = full_values(before).withColumn("later", F.lit(False)).unionByName(full_values(after).withColumn("later", F.lit(True)))
+    sides = both.groupBy("entity", "key").agg(*[F.max(F.when(F.col("later") == side, F.col("fields"))).alias(n) for side, n in ((False, "old"), (True, "fields"))])
+    change = F.when(F.col("fields").isNull(), gone).when(F.col("old").isNull(), new).otherwise(other)
+    return sides.where(~F.col("old").eqNullSafe(F.col("fields"))).select("entity", "key", change.alias("change"), "fields")
+
+
+def upload_rollback(
+    spark: SparkSession, data_dir: str, start: str = "2026-04-01", end: str = "2026-05-01", folder: str | None = None
+) -> DataFrame:
+    """The catalog brought to where it would be had the upload lines received from ``start`` until before ``end`` never been sent.
+
+    Returns what had to change.  Later lines count too: a product may only have been accepted because an
+    undone line created its brand.  So the remaining uploads are applied anew, and the differences stored.
+    """
+    store = Store.at(spark, folder, "upload_rollback")
+    catalog_upload_import(spark, data_dir, store.root)
+    tables, uploaded = TableStore(store), CommandLogs(spark, data_dir, store)
+    undone = (F.col("ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+    remaining = [uploaded.published(e, "catalog_uploads").where(~undone) for e in cat.ENTITIES]
+    inputs = cat.CatalogInputs(*remaining, *[logs.read_prior(spark, data_dir, e) for e in cat.ENTITIES])
+    r = run_and_store(inputs, Store.new_run(spark, "upload_rollback"), buckets_for(inputs))
+    after = {"brand": r.brand_table, "category": r.category_table, "product": r.product_table}
+    batch = tables.next_batch()
+    found = store.materialize(f"differences/batch_id={batch}", differences(
+        {e: tables.read(e) for e in cat.ENTITIES}, after, gone="removed", new="restored", other="reverted"))
+    last = F.lit(max(tables.changelog(e).agg(F.max("seq")).first()[0] or 0 for e in cat.ENTITIES) + 1).cast("long")
+    changes = {e: found.where(F.col("entity") == e).select("key").join(after[e], "key", "left").select(last.alias("seq"), "key", "value") for e in cat.ENTITIES}
+    merge_changes(tables, changes, f"rollback {batch}")
+    columns = ["name", "status", "parent", "picture", "id", *(c for c, _ in views.PRODUCT_FIELDS if c.startswith(("brand_", "category_")))]
+    return found.select("entity", "key", "change", *[F.col("fields")[c].alias(c) for c in columns])
+
+
 # Reports ----------------------------------------------------------------------------------------
 
 def names_above(names: DataFrame, store: Store) -> DataFrame:

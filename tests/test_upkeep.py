@@ -160,3 +160,31 @@ def test_metrics_of_committed_batches(spark, sf):
         want = (sum(map(inside, good)), changes, sum(inside(s) for s in every - good.keys()))
         assert (got[end]["commands"], got[end]["changes"], got[end]["quarantined"]) == want
         after = end
+
+
+def test_rollback_equals_a_run_without_the_undone_lines(spark, sf, scratch):
+    d, _, prior = sf
+    published = uploads.published(uploads.classify(logs.read_uploads(spark, d))).orderBy("received", "upload_id").collect()
+    start, end = "2026-04-01", "2026-05-01"
+
+    def tables(lines):
+        rows = {e: [] for e in cat.ENTITIES}
+        for seq, r in enumerate(lines):
+            value = {"name": r["name"], "picture": r["picture"], "parent": r["parent"], "status": r["status"], "id": r["id"],
+                     "brand": {"name": r["brand_name"]}, "category": {"name": r["category_name"], "parent": r["category_parent"]}}
+            rows[r["entity"]].append((seq, r["key"], None if r["deleted"] else value))
+        m = model.run(rows, prior)
+        kept = {"brand": ("name", "picture", "status"), "category": ("name", "parent", "status")}
+        out = {(e, k): tuple(v.get(c) for c in kept[e]) for e, t in (("brand", m.brands), ("category", m.categories)) for k, v in t.items()}
+        for k, v in m.products.items():
+            parts = [(v[e] or {}).get(c) for e in ("brand", "category") for c in kept[e]]
+            out["product", k] = (v["id"], v["name"], v["status"], *parts)
+        return out
+
+    before, after = tables(published), tables(r for r in published if not start <= str(r["received"]) < end)
+    want = {k: "removed" if k not in after else "restored" if k not in before else "reverted"
+            for k in before.keys() | after.keys() if before.get(k) != after.get(k)}
+    got = upkeep.upload_rollback(spark, d, start, end, scratch).collect()
+    assert {(r["entity"], r["key"]): r["change"] for r in got} == want and len(got) == len(want) > 0
+    assert {r["status"] for r in got if r["change"] == "removed"} <= {None}
+    assert upkeep.upload_rollback(spark, d, start, end, scratch).count() == 0
