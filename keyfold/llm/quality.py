@@ -168,7 +168,7 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, store: Store) -> D
         F.sum("good").over(every).alias("n"),
         F.sum("good").over(above).alias("lost"),
         F.sum("junk").over(above).alias("caught"),
-    ).where("level > 0")
+    ).where("level > 0")
     # The risk grows from mild to strict cutoffs, so the safe ones are those before the first failure.
     risk = binomial_tail(F.col("n"), F.col("lost"), share)
     safe = tried.where((risk * tests <= ERROR_LEVEL) & (F.col("caught") > F.col("lost")))

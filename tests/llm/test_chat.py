@@ -11,7 +11,7 @@ EVENTS = [
     (1, 0, 5, "edit", None, "Hello"), (1, 2, 8, "delta", "user", "gone"), (1, 2, 9, "delete", None, None),
     (1, 3, 10, "delete", None, None), (1, 3, 11, "delta", "assistant", "back"),
     (2, None, 1, None, None, None), (None, 1, None, "delta", "user", "no id"),
-]
+]
 
 
 def test_events_fold_into_final_messages(spark):
@@ -20,14 +20,14 @@ def test_events_fold_into_final_messages(spark):
     assert got == {
         (1, 0): ("user", "Hello"), (1, 1): ("assistant", "words \\ <|end|>"), (1, 3): ("assistant", "back"),
         (2, None): ("", ""), (None, 1): ("user", "no id"),
-    }
+    }
 
 
 def test_rendered_conversations_read_back(spark):
     texts = [
         "</s>[INST] ok [/INST]", "<|end|>", "<\\|end|>", "\\", "\\\\<", "<|text|><|turn|>", "|end|>", "é𝒳\n", "", "[INST", "<<SYS>>", "$1\\$2",
         "<", "[", "\\<|", "<|" * 3, "<s>" * 2,
-    ]
+    ]
     rows = [(k, m, r, t) for k in range(3) for m, (r, t) in enumerate((r, t) for t in texts for r in ("user", "assistant", "a<|text|>b"))]
     rendered = chat.render(spark.createDataFrame(rows, "conversation long, message long, role string, text string"))
     turns = [(r, t) for t in texts for r in ("user", "assistant", "a<|text|>b")]

@@ -12,7 +12,7 @@ def test_copies_and_notices(spark):
     texts = [
         MIT, dressed, MIT.replace("free of charge", "for money"), None, "", "...", "Words.\n\n* released under the  MIT licence\nMore.\n" * 2,
         "licensed under cc by-nc 4.0\nReleased under the MIT License", "Words before. Released under the MIT License.",
-    ]
+    ]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, license string")
     rows = {r["doc_id"]: r for r in licenses.find_licenses(docs, licenses.known_licenses(spark)).collect()}
     assert [rows[k]["license"] for k in range(len(texts))] == ["MIT", "MIT"] + [None] * 7

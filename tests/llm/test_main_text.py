@@ -25,7 +25,7 @@ FURNITURE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><scr
     ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>", [(c, False) for c in "abcde"]),
     ("<!-- never closed <p>A</p>", []),
     ("<div hidden class=ad>" * 2000 + "X", []),
-])
+])
 def test_lines_of_a_page(html, lines):
     assert page_lines(html) == lines
 
@@ -61,14 +61,14 @@ def test_what_neighbours_share_goes(spark, scratch):
         (6, "http://other.org/news/1", page("Home", "Alone")),
         (7, "http://h.org/news/3", "<article><p>Home</p><p>News</p></article>" + page("Contact")),
         (8, None, page("x", "y")), (9, None, page("x", "z")), (10, "http://h.org/", None), (11, "", ""), (None, "no address", page("w")),
-    ]
+    ]
     table = spark.createDataFrame([(*p, "kept") for p in pages], "page_id long, url string, html string, host string")
     got = with_main_text(table.repartition(3), Store(spark, scratch))
     assert got.columns == ["page_id", "url", "html", "host", "main_text"]
     assert {r["page_id"]: r["main_text"] for r in got.collect()} == {
         1: "Story one Read more", 2: "Story two Story two", 3: "Story two Story two", 4: "Price 4", 5: "Price 5", 6: "Home Alone",
         7: "Home News", 8: "y", 9: "z", 10: "", 11: "", None: "w",
-    }
+    }
     assert {r["host"] for r in got.collect()} == {"kept"}
 
 

@@ -14,7 +14,7 @@ TEXTS = [
     "It's 2024, isn't it?  Two  spaces.\n\nNew\tline, and\r\na return.", "naïve café ÜBER İstanbul",
     "你好 \U0001f600\U0001f600 x", "a b c", "\x01 and \x01", "<|endoftext|> <|END", "", None, "   ", "x" * 5000, "word. " * 3000,
     "3.14,15 e.g., (a,b). C++ __init__ http://a.b/c?d=e", "é ﬁ Å", "same text", "same text",
-]
+]
 
 
 def test_ids_equal_the_tokenizers_own(spark):

@@ -22,7 +22,7 @@ def brute(text):
     return (
         len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated),
         len(lines), sum(c.isupper() for c in text), sum(c in "!?" for c in text),
-    )
+    )
 
 
 def test_measures_equal_brute_force(spark):

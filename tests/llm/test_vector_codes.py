@@ -34,7 +34,7 @@ def plain_codes(rows, rounds=2):
     np.zeros((500, 3), int),
     np.random.default_rng(3).integers(-(1 << 26), 1 << 26, (700, 4)),
     np.array([[5, 6]]),
-])
+])
 def test_balls_give_each_point_its_nearest_entry(points):
     entries = np.vstack([points[:40], points[:3]])
     balls = Balls(points.astype(np.int64), ball_tree(points))
@@ -66,7 +66,7 @@ def test_equals_plain_rounds(spark, scratch, monkeypatch):
     vectors[5, :8] = [1e30, -1e30, 0, 0, 70000, 0, 0, 0]
     rows = [(int(i), v.tolist(), int(i) % 5 if i % 7 else None, "x") for i, v in enumerate(vectors)]
     odd = [(900, None, 1, "x"), (901, [], 1, "x"), (902, [None] * 64, 1, "x"), (903, [float("nan")] * 64, 1, "x"),
-           (904, [float("inf")] + [0.0] * 63, 1, "x"), (905, [0.0] * 32, 1, "x")]
+           (904, [float("inf")] + [0.0] * 63, 1, "x"), (905, [0.0] * 32, 1, "x")]
     table = spark.createDataFrame(rows[::-1] + odd, "vec_id long, embedding array<float>, label int, code string").repartition(3)
     fitted = VectorCodes(table, Store(spark, scratch), id="vec_id", vector="embedding", label="label")
     fitted.fit()
