@@ -85,7 +85,7 @@ def wanted(m):
     ops.brand_lookup, ops.category_lookup, ops.filter_pending, ops.status_transition, ops.enrich_brand, ops.enrich_category, ops.fan_out,
     ops.reject_marking, ops.require_existing, ops.require_absent, core.product_enriched, core.merge_changelog, core.product_creates,
     core.product_updates, io.changelog_sink,
-], ids=lambda job: job.__name__)
+], ids=lambda job: job.__name__)
 def test_values(spark, run, job):
     d, m = run
     rows = wanted(m)[job]

@@ -21,7 +21,7 @@ from keyfold.streaming import ops as sops
 from keyfold.streaming.catalog import (
     CatalogBatches, batch_metrics, deduplicated_commands, published_changelog, published_tables, run_batches, running_outcome_counts, service_tables,
     start_catalog_stream, start_raw_stream,
-)
+)
 
 
 def frozen(v):

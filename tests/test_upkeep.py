@@ -56,7 +56,7 @@ def test_published_commands_stand_after_all_others_once(spark, sf, scratch, monk
 def test_rollup_equals_a_graph_search(spark, scratch):
     # Categories are (name, parent): a tree, a loop of three, one beneath itself, two of one name, one without a parent in the table.
     pairs = [("a", ""), ("b", "a"), ("c", "b"), ("d", "b"), ("x", "z"), ("y", "x"), ("z", "y"), ("w", "x"), ("s", "s"), ("n", "a"), ("n", "x"), ("m", "n"),
-             ("o", "gone"), ("p", None), (None, "b"), ("", "a"), ("A", "a")]
+             ("o", "gone"), ("p", None), (None, "b"), ("", "a"), ("A", "a")]
     categories = [(f"{n or ''}:{p or ''}", (n, p, "CREATED")) for n, p in pairs]
     products = [(f"{k}", (pairs[k % len(pairs)],)) for k in range(120)] + [("stray", (("q", "q"),)), ("none", (None,))]
     got = upkeep.rolled_up(spark.createDataFrame(categories, CATEGORY), spark.createDataFrame(products, PRODUCT), Store(spark, scratch)).collect()
