@@ -39,7 +39,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     docs = read(spark, data_dir, "documents")
     pieces = token_pieces(spark, docs).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
-    packed = packing.pack(pieces, packing.groups_for(docs.count()), [F.col("row"), F.col("start")])
+    packed = packing.pack(pieces, packing.groups_for(packing.most_pieces(docs)), [F.col("row"), F.col("start")])
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

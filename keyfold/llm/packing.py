@@ -81,6 +81,12 @@ def pack(pieces: DataFrame, n_groups: int, spread_by: list[Column], capacity: in
     return pieces.select(*[F.col(f.name) for f in keep], group).groupBy("_group").applyInPandas(packed, schema)
 
 
+def most_pieces(docs: DataFrame, text: str = "text", capacity: int = SEQUENCE_TOKENS) -> int:
+    """How many pieces the documents can give at most: no token is shorter than a byte, and each has one more at its end."""
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    return docs.agg(F.sum(F.floor(size / capacity) + 1)).first()[0] or 0
+
+
 def groups_for(n_pieces: int) -> int:
     """How many groups keep about ``GROUP_PIECES`` pieces each."""
     return max(1, round(n_pieces / GROUP_PIECES))

@@ -51,3 +51,9 @@ def test_pieces_put_together_are_the_documents(spark):
         rows = rows.sort_values(["offset", "length"])
         assert rows["offset"].tolist() == [0, *rows["length"].cumsum()[:-1]] and rows["length"].sum() <= packing.SEQUENCE_TOKENS
     assert packing.pack(jobs.token_pieces(spark, docs.limit(0)), 1, [F.col("row")]).count() == 0
+
+
+def test_long_documents_count_by_their_pieces(spark):
+    docs = spark.createDataFrame([("a" * 2047,), ("a" * 2048,), (None,), ("",), ("é" * 10240,)], "text string")
+    assert packing.most_pieces(docs) == 1 + 2 + 1 + 1 + 11
+    assert packing.most_pieces(docs.limit(0)) == 0 and packing.groups_for(0) == 1
