@@ -76,7 +76,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, cut and packed into training sequences."""
     pieces = jobs.token_pieces(spark, docs)
-    return packing.pack(pieces, packing.groups_for(docs.count()), [F.col("row"), F.col("start")]).drop("row")
+    return packing.pack(pieces, packing.groups_for(packing.most_pieces(docs)), [F.col("row"), F.col("start")]).drop("row")
 
 
 STAGES = [
