@@ -182,7 +182,7 @@ def product_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product upserts passing the brand and category checks, with stored references embedded."""
     inputs, buckets, store, brand_log, category_log = _reference_logs(spark, data_dir, "product_enriched")
     upserts = cat.product_upserts(inputs.product_commands)
-    enriched = cat.enrich_products(upserts, brand_log, category_log, inputs, buckets, materialize=store.materialize)
+    enriched = cat.enrich_products(upserts, brand_log, category_log, inputs, buckets)
     return enriched.select(
         "seq",
         F.col("value.id").alias("id"),

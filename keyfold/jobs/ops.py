@@ -145,7 +145,7 @@ def enrich_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def _enriched(spark: SparkSession, data_dir: str, name: str):
     inputs, buckets, store, brand_log, category_log = _reference_logs(spark, data_dir, name)
     upserts = cat.product_upserts(inputs.product_commands)
-    enriched = cat.enrich_products(upserts, brand_log, category_log, inputs, buckets, materialize=store.materialize)
+    enriched = cat.enrich_products(upserts, brand_log, category_log, inputs, buckets)
     return inputs, buckets, store, store.materialize("product_enriched", enriched)
 
 

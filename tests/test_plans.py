@@ -1,12 +1,16 @@
 """Plan checks: the batch catalog runs JVM-side, without cartesian products or global windows."""
 
+import re
+
 from conftest import data_dir
 from pyspark.sql import functions as F
 
 from keyfold.jobs import core
 from keyfold.operators.create_if_absent import changelog_of
-from keyfold.operators.scan import Buckets
+from keyfold.operators.lookup import Lookup, asof_lookups
+from keyfold.operators.scan import Buckets, state_before
 from keyfold.plans import catalog as cat
+from keyfold.plans.validation import log_order_problems
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
 
@@ -36,6 +40,33 @@ def test_bucketed_and_small_plans_are_clean(spark):
                 assert bad not in plan, bad
 
 
+def shuffled(df, column: str) -> int:
+    """How many shuffles move ``column``."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return len(re.findall(rf"\) Exchange\nInput[^\n]*\b{column}#", plan))
+
+
+def test_lookups_in_two_tables_shuffle_the_requests_once(spark):
+    requests = spark.range(40).selectExpr("id as seq", "id % 3 as a", "id % 5 as b", "repeat('x', 9) as payload")
+    changes = spark.range(40).selectExpr("id as seq", "id % 4 as key", "if(id % 7 = 0, null, id) as value")
+    lookups = [Lookup("in_a", F.col("a"), changes), Lookup("in_b", F.col("b"), changes, changes.where("seq < 4").select("key", "value"))]
+    small, split = (asof_lookups(requests.union(requests), lookups, buckets=Buckets.from_stats(0, 39, 40, n)) for n in (100, 8))
+    assert shuffled(split, "payload") == 1
+    assert sorted(small.collect(), key=str) == sorted(split.collect(), key=str) and small.count() == 40
+
+
+def test_keys_that_are_not_large_are_scanned_whole(spark):
+    rows = spark.range(60).selectExpr("id as o", "id + 1 as k", "id * 2 as v")
+    scanned = state_before(rows, ["k"], ["o"], {"v": F.col("v")}, buckets=Buckets.from_stats(0, 59, 60, 20))
+    assert shuffled(scanned, "k") == 1
+
+
+def test_checking_positions_moves_no_values(spark):
+    log = core.catalog_inputs(spark, data_dir("sf0.001")).product_commands
+    problems = log_order_problems({"product": log})
+    assert shuffled(problems, "value") == 0 and shuffled(problems, "seq") > 0
+
+
 def test_status_gate_and_columns_reach_the_scan(spark):
     enriched = catalog_plans(spark, 5)[1]
     plan = plan_of(enriched)
