@@ -13,8 +13,9 @@ from helpers import read_log, read_prior
 import model
 from keyfold import schemas
 from keyfold.functions.keys import category_key
+from keyfold.jobs.core import catalog_inputs
 from keyfold.plans import catalog as cat
-from keyfold.plans.merge import TableStore, audited
+from keyfold.plans.merge import TableStore, audited, merge_batch
 from keyfold.sources import logs
 from keyfold.sources.store import Store
 from keyfold.streaming import ops as sops
@@ -239,3 +240,10 @@ def brands_at_commands(src):
             m.apply("brand", seq, key, value)
         elif value is not None and (brand := m.brands.get((value["brand"] or {}).get("name") or "")) is not None:
             yield seq, brand
+
+
+def test_an_audited_batch_checks_its_products_once(spark, scratch, monkeypatch):
+    calls, check = [], cat.enrich_products
+    monkeypatch.setattr(cat, "enrich_products", lambda *a, **k: calls.append(a) or check(*a, **k))
+    assert merge_batch(TableStore(Store(spark, scratch)), catalog_inputs(spark, data_dir("sf0.001")), "commands", audit=True)
+    assert len(calls) == 1
