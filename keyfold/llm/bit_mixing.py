@@ -5,7 +5,8 @@ is predicted from several contexts: the words or bytes just before, in several l
 and with the word before it.  A context and the bits so far are hashed to a slot, which holds what the zeros and
 ones counted there in training texts say.  The predictions are added up in the logistic domain.  Their weights
 start from a learned set, picked by the bit's place and by how well the contexts are known, and adapt to each
-text by how its bits so far came out.
+text by how its bits so far came out.  The set is learned from all training texts: each is predicted before it is
+counted.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ END = 10
 PLACES = 16
 #: Those places, times four grades each of how often the two word contexts and the longest run of symbols were seen.
 GATES = PLACES * 64
+#: A learner looks through its counts again when they have grown so many times.
+RENEWED = 1.5
 #: The weights of a text adapt after so many symbols, then each time it has doubled, and at least every LONGEST bytes.
 SHORTEST, LONGEST = 256, 4096
 #: How far the weights go towards the best ones for a stretch of text, and how many bits' worth they resist.
@@ -73,6 +76,16 @@ class Words(NamedTuple):
     places: np.ndarray  # each word's place among the known words, or -1
 
 
+class Bits(NamedTuple):
+    """The bits of some symbols, and where they are counted: slot ``16 * places[context, group] + node``."""
+
+    bit: np.ndarray
+    gate: np.ndarray  # of the bit's place in its symbol
+    group: np.ndarray  # for each bit
+    node: np.ndarray  # its slot in the group
+    places: np.ndarray  # for each context (rows) and group
+
+
 class Spelling:
     """Spells text in bits: known words by a code of their own, others byte by byte.
 
@@ -105,23 +118,16 @@ class Spelling:
         there = np.append(self.known, 0)[places] == signed
         return Words(data, starts, ends, first, hashes, np.where(there & (places < len(self.known)), places, -1))
 
-    def spell(self, data: np.ndarray, found: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bits of all symbols, the gate of each bit's place, and its slot for each context (rows of ``found``)."""
+    def spell(self, data: np.ndarray, found: np.ndarray, slot_bits: int) -> Bits:
+        """The bits of all symbols; ``found`` has a row for each context."""
         groups, sizes = self.groups[data], self.sizes[data]
-        n_groups = np.cumsum(groups)
-        salts = self.salts[np.repeat(self.groups_at[data] - n_groups + groups, groups) + np.arange(groups.sum())]
-        of_symbol = np.repeat(np.arange(len(data)), groups)
+        salts = self.salts[np.repeat(self.groups_at[data] - np.cumsum(groups) + groups, groups) + np.arange(groups.sum())]
         at = np.repeat(self.at[data] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         nodes = self.nodes[at]
-        of_group = np.cumsum(nodes == 1) - 1
-        slots = np.empty((len(found), len(at)), np.int64)
-        for k, context in enumerate(found):
-            salted = context[of_symbol] + salts
-            salted = (salted ^ (salted >> np.uint32(16))) * _TOP
-            base = ((salted >> np.uint32(32 - slot_bits + 4)) << np.uint32(4)).astype(np.int64)
-            np.take(base, of_group, out=slots[k], mode="clip")
-        slots += nodes
-        return self.bits[at], self.gates[at], slots
+        salted = np.repeat(found, groups, axis=1) + salts
+        salted = (salted ^ (salted >> np.uint32(16))) * _TOP
+        places = (salted >> np.uint32(32 - slot_bits + 4)).astype(np.int64)
+        return Bits(self.bits[at], self.gates[at], np.cumsum(nodes == 1) - 1, nodes, places)
 
 
 def running_text(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,14 +167,11 @@ def contexts(data: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> np.ndar
     return found
 
 
-def count_bits(texts: list[bytes], code: Spelling, counts: np.ndarray) -> None:
-    """Add the texts to ``counts``, of shape (contexts, slots, 2)."""
-    slot_bits, one = counts.shape[1].bit_length() - 1, counts.dtype.type(1)
-    for first in range(0, len(texts), TEXTS_AT_ONCE):
-        data, bounds, words = running_text(code.find(texts[first : first + TEXTS_AT_ONCE]))
-        bit, _, slots = code.spell(data, contexts(data, bounds, words), slot_bits)
-        for k in range(CONTEXTS):
-            np.add.at(counts[k].reshape(-1), slots[k] * 2 + bit, one)
+def count_bits(found: Bits, counts: np.ndarray) -> None:
+    """Add the bits to ``counts``, of shape (contexts, slots, 2)."""
+    inside, one = found.node * np.int64(2) + found.bit, counts.dtype.type(1)
+    for k, place in enumerate(found.places * 32):
+        np.add.at(counts[k].reshape(-1), place.take(found.group, mode="clip") + inside, one)
 
 
 def opinion(counts: np.ndarray) -> np.ndarray:
@@ -179,36 +182,77 @@ def opinion(counts: np.ndarray) -> np.ndarray:
     return (step.astype(np.uint8) << 2) + (seen > 0) + (seen > 3) + (seen > 30)
 
 
-def _look_up(table: np.ndarray, slots: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+#: What counts below 16 say; most slots have such.
+_OF_FEW = opinion(np.stack(np.divmod(np.arange(256), 16), axis=-1))
+
+
+def opinions(counts: np.ndarray) -> np.ndarray:
+    """``opinion`` of many pairs of whole numbers."""
+    zeros, ones = counts[..., 0], counts[..., 1]
+    said = _OF_FEW.take((zeros << 4) + ones, mode="clip")
+    many = (zeros | ones) > 15
+    said[many] = opinion(counts[many])
+    return said
+
+
+def _look_up(table: np.ndarray, found: Bits) -> tuple[np.ndarray, np.ndarray]:
     """What each context says about each bit, and the bit's gate."""
-    said = np.empty(slots.shape, np.uint8)
-    for k, at in enumerate(slots):
-        np.take(table[k], at, out=said[k], mode="clip")
+    inside, said = found.group * 16 + found.node, np.empty((CONTEXTS, len(found.bit)), np.uint8)
+    for k, place in enumerate(found.places):
+        table[k].reshape(-1, 16).take(place, axis=0, mode="clip").reshape(-1).take(inside, out=said[k], mode="clip")
     grades = said[-3:] & np.uint8(3)
-    return said, gates + ((grades[0] << 4) + (grades[1] << 2) + grades[2])
-
-
-def learn_weights(texts: list[bytes], code: Spelling, table: np.ndarray, rounds: int = 6) -> np.ndarray:
-    """The weights (gates, contexts) that predict these texts best; the ``table`` must not have counted them."""
-    parts = []
-    for first in range(0, len(texts), TEXTS_AT_ONCE):
-        data, bounds, words = running_text(code.find(texts[first : first + TEXTS_AT_ONCE]))
-        bit, gates, slots = code.spell(data, contexts(data, bounds, words), table.shape[1].bit_length() - 1)
-        parts.append((bit, *_look_up(table, slots, gates)))
-    weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS)
-    if not parts:
-        return weights
-    bit, said, gate = (np.concatenate(x, axis=-1) for x in zip(*parts, strict=True))
-    order = np.argsort(gate, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(gate[order])) + 1):
-        g = gate[rows[0]]
-        x, y, w = _SAID[said[:, rows]].astype(float), bit[rows], weights[g]
-        for _ in range(rounds):
-            chance = 1 / (1 + np.exp(-np.clip(w @ x, -12, 12)))
-            slope = x @ (y - chance) + 10 * (1 / CONTEXTS - w)
-            w = w + np.linalg.solve((x * (chance * (1 - chance))) @ x.T + 10 * np.eye(CONTEXTS), slope)
-        weights[g] = w
-    return weights
+    return said, found.gate + ((grades[0] << 4) + (grades[1] << 2) + grades[2])
+
+
+class Learner:
+    """Counts the bits of training texts, and learns from each text, before it is counted, how to weigh the contexts.
+
+    ``counts`` (contexts, slots, 2) and ``lessons`` are sums: those of several learners can be added up.
+    """
+
+    def __init__(self, code: Spelling, slots: int):
+        self.code, self.slot_bits = code, slots.bit_length() - 1
+        self.counts = np.zeros((CONTEXTS, slots, 2), np.uint32)
+        self.lessons = np.zeros((GATES, CONTEXTS + 1, CONTEXTS))
+        # What the counts said when they were last looked through.
+        self.table = np.full((CONTEXTS, slots), opinion(np.zeros(2)), np.uint8)
+        self.counted = self.looked_through = 0
+
+    def read(self, texts: list[bytes]) -> None:
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            if self.counted > RENEWED * self.looked_through:
+                for said, counts in zip(self.table.reshape(-1, 4096), self.counts.reshape(-1, 4096, 2), strict=True):
+                    said[:] = opinions(counts)
+                self.looked_through = self.counted
+            data, bounds, words = running_text(self.code.find(texts[first : first + TEXTS_AT_ONCE]))
+            found = self.code.spell(data, contexts(data, bounds, words), self.slot_bits)
+            self._learn(found.bit, *_look_up(self.table, found))
+            count_bits(found, self.counts)
+            self.counted += len(found.bit)
+
+    def _learn(self, bit: np.ndarray, said: np.ndarray, gate: np.ndarray) -> None:
+        """Add a Newton step from the best weights so far, as the two sides of its equations."""
+        order = np.argsort(gate, kind="stable")
+        gate = gate.take(order)
+        firsts = np.append(0, np.flatnonzero(np.diff(gate)) + 1)
+        there, sizes = gate[firsts], np.diff(np.append(firsts, len(gate)))
+        weights = best_weights(self.lessons[there]).astype(np.float32)
+        x, mixed = np.empty(said.shape, np.float32), np.zeros(len(bit), np.float32)
+        for k in range(CONTEXTS):
+            _SAID.take(said[k].take(order), out=x[k], mode="clip")
+            mixed += x[k] * np.repeat(weights[:, k], sizes)
+        chance = 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
+        doubt = chance * (1 - chance)
+        sides = np.empty((CONTEXTS + 1, len(bit)), np.float32)
+        np.multiply(x, doubt, out=sides[:-1])
+        sides[-1] = doubt * mixed + bit.take(order) - chance
+        found = [sides[:, a:b] @ x[:, a:b].T for a, b in zip(firsts.tolist(), (firsts + sizes).tolist(), strict=True)]
+        self.lessons[there] += np.stack(found)
+
+
+def best_weights(lessons: np.ndarray) -> np.ndarray:
+    """The weights (gates, contexts) that ``lessons`` lead to; without any, all contexts weigh the same."""
+    return np.linalg.solve(lessons[:, :-1] + 10 * np.eye(CONTEXTS), lessons[:, -1, :, None] + 10 / CONTEXTS)[..., 0]
 
 
 class Reader:
@@ -221,29 +265,29 @@ class Reader:
     def log10_chance(self, words: Words) -> np.ndarray:
         data, bounds, words = running_text(words)
         found, sizes = contexts(data, bounds, words), np.diff(bounds)
-        adapted, total = np.zeros((CONTEXTS, len(sizes)), np.float32), np.zeros(len(sizes))
+        adapted, total = np.zeros((len(sizes), CONTEXTS), np.float32), np.zeros(len(sizes))
         start, text = 0, np.arange(len(sizes))
         while len(text := text[sizes[text] > start]):
             size = min(max(start, SHORTEST), LONGEST)
             lengths = np.minimum(sizes[text] - start, size)
             firsts = np.cumsum(lengths) - lengths
             at = np.repeat(bounds[text] + start - firsts, lengths) + np.arange(lengths.sum())
-            bit, gates, slots = self.code.spell(data[at], found[:, at], self.slot_bits)
-            said, gate = _look_up(self.table, slots, gates)
-            n_bits = np.add.reduceat(self.code.sizes[data[at]], firsts)
-            firsts = np.cumsum(n_bits) - n_bits
-            said, mixed = _SAID[said], np.zeros(len(bit), np.float32)
+            bits = self.code.spell(data[at], found[:, at], self.slot_bits)
+            said, gate = _look_up(self.table, bits)
+            said = _SAID.take(said, mode="clip")
+            ends = np.cumsum(np.add.reduceat(self.code.sizes[data[at]], firsts))
+            firsts = np.append(0, ends[:-1])
+            parts = [(t, said[:, a:b], slice(a, b)) for t, a, b in zip(text.tolist(), firsts.tolist(), ends.tolist(), strict=True)]
+            mixed = np.concatenate([adapted[t] @ own for t, own, _ in parts])
             for k in range(CONTEXTS):
-                mixed += said[k] * (self.weights[k].take(gate) + np.repeat(adapted[k, text], n_bits))
+                mixed += said[k] * self.weights[k].take(gate, mode="clip")
             # How much less likely the bit that came is than the other one.
-            sign = bit.astype(np.float32) * 2 - 1
+            sign = bits.bit.astype(np.float32) * 2 - 1
             odds = np.exp(np.clip(mixed, -12, 12) * -sign)
             total[text] -= np.add.reduceat(np.log(1 + odds), firsts, dtype=float)
             other = odds / (1 + odds)
             error, doubt = other * sign, other * (1 - other)
-            for t, first, n in zip(text.tolist(), firsts.tolist(), n_bits.tolist(), strict=True):
-                own = said[:, first : first + n]
-                slope, bend = own @ error[first : first + n], (own * own) @ doubt[first : first + n]
-                adapted[:, t] += RATE * slope / (bend + INERTIA)
+            for t, own, part in parts:
+                adapted[t] += RATE * (own @ error[part]) / ((own * own) @ doubt[part] + INERTIA)
             start += size
         return total / np.log(10)

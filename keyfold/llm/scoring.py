@@ -28,11 +28,9 @@ from keyfold.sources.store import Store
 COMMON_WORDS, LEAST_COUNT = 100_000, 16
 #: The least and the most slots of a context's table, as powers of two.
 SLOT_BITS = (12, 22)
-#: Bytes of training text, about, that teach the first weights instead of being counted (a tenth of it at most), and
-#: the most of one text.  The weights then adapt to every text.
-WEIGHT_BYTES, STRETCH = 1_000_000, 100_000
-#: Bytes of training text that one task counts, so that its tables are small beside what it reads.
-COUNTED_AT_ONCE = 1 << 30
+#: Bytes of training text that one task counts: at least so many that it gets to know the contexts it weighs, and at
+#: most so few that tasks stay short, yet their tables are small beside what they read.
+COUNTED_AT_ONCE = (1 << 24, 1 << 30)
 _BLOCK = 1 << 12
 _BLOCKS_AT_ONCE = 256
 
@@ -70,19 +68,24 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _sum_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What the summed counts of each block say; its rows come one after another, and only their sum is kept."""
-    block, total = None, np.zeros(2 * _BLOCK, np.int64)
+    """What the summed counts of each block say; its rows come one after another, and only their sum is kept.
+
+    Blocks below zero hold lessons, which are just summed.
+    """
+    block, total = None, None
 
     def said() -> pd.DataFrame:
-        return pd.DataFrame({"block": [block], "said": [bits.opinion(total.reshape(-1, 2)).tobytes()]})
+        return pd.DataFrame({"block": [block], "said": [(bits.opinion(total.reshape(-1, 2)) if block >= 0 else total).tobytes()]})
 
     for batch in batches:
         for at, packed in zip(batch["block"].tolist(), batch["counts"], strict=True):
-            if at != block:
-                if block is not None:
-                    yield said()
-                block, total = at, np.zeros(2 * _BLOCK, np.int64)
-            total += _unpack(packed)
+            found = _unpack(packed).astype(np.int64) if at >= 0 else np.frombuffer(packed)
+            if at == block:
+                total = total + found
+                continue
+            if block is not None:
+                yield said()
+            block, total = at, found
     if block is not None:
         yield said()
 
@@ -99,38 +102,29 @@ def _learn_reader(texts: DataFrame, known: np.ndarray, counts: np.ndarray, spell
     code = bits.Spelling(known, counts, (of_bytes * spelled).astype(np.int64))
     slots = 1 << min(max(size.bit_length() - 3, SLOT_BITS[0]), SLOT_BITS[1])
 
-    # The same rows teach in both uses: the seed and the scan are the same.
-    text = F.coalesce("text", F.lit("").cast("binary")).alias("text")
-    texts = texts.select(text, (F.rand(6) < min(WEIGHT_BYTES / max(size, 1), 0.1)).alias("teaches"))
-    rest = F.when(F.octet_length("text") > STRETCH, F.expr(f"substring(text, {STRETCH + 1})"))
-    counted = texts.select(F.when(F.col("teaches"), rest).otherwise(F.col("text")).alias("text")).where("text is not null")
-    taught = texts.where("teaches").select(F.substring("text", 1, STRETCH).alias("text")).repartition(1)
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros((bits.CONTEXTS, slots, 2), np.uint32)
+        learner = bits.Learner(code, slots)
         for batch in batches:
-            bits.count_bits(list(batch["text"]), code, found)
-        blocks = found.reshape(-1, 2 * _BLOCK)
+            learner.read([t or b"" for t in batch["text"]])
+        lessons = learner.lessons.reshape(bits.PLACES, -1)
+        yield pd.DataFrame({"block": -1 - np.arange(bits.PLACES), "counts": [x.tobytes() for x in lessons]})
+        blocks = learner.counts.reshape(-1, 2 * _BLOCK)
         some = np.flatnonzero(blocks.any(axis=1))
         for part in _parts(len(some), _BLOCKS_AT_ONCE):
             yield pd.DataFrame({"block": some[part], "counts": [_pack(blocks[b]) for b in some[part]]})
 
-    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, size // COUNTED_AT_ONCE)
-    found = counted.coalesce(tasks).mapInPandas(count, "block long, counts binary")
+    least, most = COUNTED_AT_ONCE
+    tasks = max(min(texts.sparkSession.sparkContext.defaultParallelism, size // least), size // most, 1)
+    found = texts.coalesce(tasks).mapInPandas(count, "block long, counts binary")
     found = found.repartition("block").sortWithinPartitions("block").mapInPandas(_sum_blocks, "block long, said binary")
     table = np.full((bits.CONTEXTS, slots), bits.opinion(np.zeros(2)), np.uint8)
+    lessons = np.zeros((bits.GATES, bits.CONTEXTS + 1, bits.CONTEXTS))
     for block, said in store.materialize("contexts", found).collect():
-        table.reshape(-1, _BLOCK)[block] = np.frombuffer(said, np.uint8)
-    sent = texts.sparkSession.sparkContext.broadcast(table)
-
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = bits.learn_weights([t for batch in batches for t in batch["text"]], code, sent.value)
-        yield pd.DataFrame({"weights": [weights.tobytes()]})
-
-    weights = taught.mapInPandas(learn, "weights binary").first()
-    sent.unpersist()
-    weights = np.frombuffer(weights[0]) if weights else bits.learn_weights([], code, table)
-    return bits.Reader(code, table, weights.reshape(-1, bits.CONTEXTS))
+        if block >= 0:
+            table.reshape(-1, _BLOCK)[block] = np.frombuffer(said, np.uint8)
+        else:
+            lessons.reshape(bits.PLACES, -1)[-1 - block] = np.frombuffer(said)
+    return bits.Reader(code, table, bits.best_weights(lessons))
 
 
 class WordModel:

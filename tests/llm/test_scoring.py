@@ -51,6 +51,25 @@ def test_base_scores_equal_plain_counts_and_the_model_beats_them(spark, common,
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_every_training_text_is_counted_whole(spark):
+    texts = [text for _, text, _, training in made_up(400) if training]
+    docs = spark.createDataFrame([(k, text, "x", True) for k, text in enumerate(texts)], SCHEMA)
+    _, model = scoring.WordModel(docs, Store.new_run(spark, "test_scoring")).model.value
+    learner = bit_mixing.Learner(model.code, 1 << model.slot_bits)
+    learner.read([(t or "").encode() for t in texts])
+    assert np.array_equal(model.table, bit_mixing.opinion(learner.counts))
+
+
+def test_every_text_but_the_first_ones_teaches_weights():
+    texts = [(t or "").encode() for _, t, _, _ in made_up(400) if t and len(t) > 50]
+    learner = bit_mixing.Learner(bit_mixing.Spelling(np.zeros(0, np.int64), np.zeros(0, np.int64), bit_mixing.count_bytes(texts)), 1 << 12)
+    learner.read(texts[: bit_mixing.TEXTS_AT_ONCE])
+    for text in texts[bit_mixing.TEXTS_AT_ONCE :]:
+        before = learner.lessons.copy()
+        learner.read([text])
+        assert not np.array_equal(learner.lessons, before)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", "x", False)], SCHEMA)
     r = scoring.WordModel(docs, Store.new_run(spark, "test_scoring")).scores(["doc_id"]).first()
@@ -64,10 +83,9 @@ def reader(texts, known=(), slots=1 << 16):
     data = np.frombuffer(b" ".join(known), np.uint8)
     hashes = np.sort(hash_words(data, starts, ends).view(np.int64))
     code = bit_mixing.Spelling(hashes, np.full(len(hashes), 5), bit_mixing.count_bytes(texts))
-    counts = np.zeros((bit_mixing.CONTEXTS, slots, 2), np.uint32)
-    bit_mixing.count_bits(texts, code, counts)
-    table = np.stack([bit_mixing.opinion(c) for c in counts])
-    model = bit_mixing.Reader(code, table, bit_mixing.learn_weights(texts[:1], code, table))
+    learner = bit_mixing.Learner(code, slots)
+    learner.read(texts)
+    model = bit_mixing.Reader(code, bit_mixing.opinion(learner.counts), bit_mixing.best_weights(learner.lessons))
     return lambda some: model.log10_chance(code.find(some))
 
 
@@ -94,7 +112,8 @@ def test_spelled_bits_lead_back_to_the_text(known):
     names = [known[k] for k in np.argsort(hashes)]
     code = bit_mixing.Spelling(np.sort(hashes), np.arange(1, len(known) + 1), bit_mixing.count_bytes(texts))
     symbols, bounds, words = bit_mixing.running_text(code.find(texts))
-    found, _, slots = code.spell(symbols, bit_mixing.contexts(symbols, bounds, words), 12)
+    found, _, group, nodes, places = code.spell(symbols, bit_mixing.contexts(symbols, bounds, words), 12)
+    slots = places[:, group] * 16 + nodes
     codes = {tuple(code.bits[a : a + n]): s for s, (a, n) in enumerate(zip(code.at, code.sizes, strict=True))}
     read, bit = [], ()
     for b in found:
