@@ -61,6 +61,20 @@ def test_keys_that_are_not_large_are_scanned_whole(spark):
     assert shuffled(scanned, "k") == 1
 
 
+def test_updates_without_an_id_are_decided_without_a_shuffle(spark):
+    value = "named_struct('id', if(id < 5, null, 'p'), 'name', 'x', 'brand', named_struct('name', 'b'), 'status', 'PENDING') as value"
+    attempts = cat.branch_attempts(spark.range(6).selectExpr("id as seq", value))
+    deletes = spark.range(0).selectExpr("id as seq", "string(id) as key")
+    stored = attempts.where("seq = 0 and branch = 'update'").select("key", "value")
+    small = Buckets.from_stats(0, 5, 6, 100)
+    for prior, found in ((None, 0), (stored.where("key = 'p'"), 0), (stored, 5)):
+        decisions = cat.product_existence(attempts, deletes, prior, small)
+        updates = decisions.where("branch = 'update'")
+        assert updates.count() == 6 and updates.where("accepted").count() == found
+        moved = shuffled(updates.where("key = ''"), "value")
+        assert moved == (1 if found else 0)
+
+
 def test_checking_positions_moves_no_values(spark):
     log = core.catalog_inputs(spark, data_dir("sf0.001")).product_commands
     problems = log_order_problems({"product": log})
