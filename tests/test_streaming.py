@@ -127,6 +127,15 @@ def test_batch_cut_short_is_redone_without_duplicates(spark, src, scratch):
     check(store, expected(src))
 
 
+def test_copies_are_found_without_moving_values(spark, src, scratch):
+    staged, store = f"{scratch}/in [1] a%b", Store(spark, f"{scratch}/out")
+    stage(src, staged, cuts(src, 2), copy_of={e: read_log(src, f"{e}_commands")[0][0] for e in cat.ENTITIES})
+    commands = {e: logs.stream_declared(spark, f"{scratch}/in*/{e}", schemas.command_log(schemas.ENTITY_VALUE[e]), maxFilesPerTrigger=1) for e in cat.ENTITIES}
+    assert deduplicated_commands(commands).columns == ["entity", "seq", "file"]
+    wait(start_catalog_stream(commands, store, prior=priors(spark, src)))
+    check(store, expected(src))
+
+
 def test_dedup_tap_and_table_streams(spark, src, scratch):
     staged = f"{scratch}/in"
     first_seq = {e: read_log(src, f"{e}_commands")[0][0] for e in cat.ENTITIES}
