@@ -61,7 +61,9 @@ def test_keys_that_are_not_large_are_scanned_whole(spark):
     assert shuffled(scanned, "k") == 1
 
 
-def test_updates_without_an_id_are_decided_without_a_shuffle(spark):
+def test_updates_without_an_id_are_decided_without_the_scan(spark, monkeypatch):
+    scanned, scan = [], cat.state_before
+    monkeypatch.setattr(cat, "state_before", lambda rows, **k: scanned.append(rows) or scan(rows, **k))
     value = "named_struct('id', if(id < 5, null, 'p'), 'name', 'x', 'brand', named_struct('name', 'b'), 'status', 'PENDING') as value"
     attempts = cat.branch_attempts(spark.range(6).selectExpr("id as seq", value))
     deletes = spark.range(0).selectExpr("id as seq", "string(id) as key")
@@ -71,8 +73,7 @@ def test_updates_without_an_id_are_decided_without_a_shuffle(spark):
         decisions = cat.product_existence(attempts, deletes, prior, small)
         updates = decisions.where("branch = 'update'")
         assert updates.count() == 6 and updates.where("accepted").count() == found
-        moved = shuffled(updates.where("key = ''"), "value")
-        assert moved == (1 if found else 0)
+        assert scanned[-1].where("branch = 'update' and key = ''").count() == found
 
 
 def test_checking_positions_moves_no_values(spark):
