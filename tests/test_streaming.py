@@ -11,11 +11,12 @@ from conftest import data_dir
 from helpers import read_log, read_prior
 
 import model
+from test_plans import shuffled
 from keyfold import schemas
 from keyfold.functions.keys import category_key
 from keyfold.jobs.core import catalog_inputs
 from keyfold.plans import catalog as cat
-from keyfold.plans.merge import TableStore, audited, merge_batch
+from keyfold.plans.merge import TableStore, audited, merge_batch, merge_changes
 from keyfold.sources import logs
 from keyfold.sources.store import Store
 from keyfold.streaming import ops as sops
@@ -136,6 +137,18 @@ def test_copies_are_found_without_moving_values(spark, src, scratch):
     check(store, expected(src))
 
 
+def test_merging_changes_shuffles_their_values_once(spark, scratch, monkeypatch):
+    tables, moved, write = TableStore(Store(spark, scratch), rows_per_part=3), [], TableStore.write
+    value = "named_struct('name', string(id), 'picture', '', 'status', 'CREATED')"
+    tables.initialize({"brand": spark.range(8).selectExpr("string(id) as key", f"{value} as value")})
+    monkeypatch.setattr(TableStore, "write", lambda self, batch, entity, rows, *a: moved.append(shuffled(rows, "value")) or write(self, batch, entity, rows, *a))
+    log = spark.range(4, 12).selectExpr("id as seq", "string(id % 9) as key", f"if(id in (5, 10), null, {value}) as value")
+    assert merge_changes(tables, {"brand": log.unionByName(log.selectExpr("seq - 20 as seq", "key", "null as value"))}, "test")
+    assert moved == [0]
+    assert {r["key"]: r["value"]["name"] for r in tables.read("brand").collect()} == {
+        "0": "9", "2": "11", "3": "3", "4": "4", "6": "6", "7": "7", "8": "8"}
+
+
 def test_dedup_tap_and_table_streams(spark, src, scratch):
     staged = f"{scratch}/in"
     first_seq = {e: read_log(src, f"{e}_commands")[0][0] for e in cat.ENTITIES}
