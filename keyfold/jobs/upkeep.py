@@ -13,7 +13,7 @@ from keyfold.jobs.io import catalog_from_records, catalog_upload_import
 from keyfold.operators.scan import Buckets, state_before
 from keyfold.plans import catalog as cat
 from keyfold.plans import views
-from keyfold.plans.merge import TableStore, audited, merge_changes
+from keyfold.plans.merge import TableStore, dropped, merge_changes
 from keyfold.sources import logs
 from keyfold.sources.publish import CommandLogs
 from keyfold.sources.store import Store
@@ -32,25 +32,24 @@ def with_current_references(products: DataFrame, brands: DataFrame, categories:
     return found.join(categories.select(F.col("key").alias("_category"), F.col("value").alias("category")), "_category", "left").drop("_brand", "_category")
 
 
-def recovered_changes(tables: TableStore, product_commands: DataFrame) -> DataFrame:
+def recovered_changes(tables: TableStore) -> DataFrame:
     """Changes by commands whose brand or category was missing when they applied, and is stored now.
 
     A command is passed over if the product it names, by its id or by the id derived from it, has
     changed since, or if it was recovered before.
     """
-    missed = audited(tables).where((F.col("entity") == "product") & F.col("outcome").isin("unknown_brand", "unknown_category")).select("seq")
-    pending = cat.product_upserts(product_commands).where(F.col("value.status") == cat.PENDING).dropDuplicates(["seq"])
-    waiting = with_current_references(pending.join(missed, "seq", "left_semi"), tables.read("brand"), tables.read("category"))
+    store = tables.store
+    waiting = with_current_references(dropped(tables), tables.read("brand"), tables.read("category"))
     waiting = waiting.where("brand is not null and category is not null").withColumn(
         "value", F.col("value").withField("brand", F.col("brand")).withField("category", F.col("category")))
+    waiting = store.materialize("found_again", waiting.select("seq", "value"))
     log = tables.changelog("product")
-    changed = log.groupBy("key").agg(F.max("seq").alias("last"))
     names = waiting.select("seq", F.explode(F.array(cat.derived_id(), F.nullif(or_empty(F.col("value.id")), F.lit("")))).alias("key"))
+    changed = log.groupBy("key").agg(F.max("seq").alias("last"))
     superseded = names.join(changed, "key").where(F.col("last") > F.col("seq")).select("seq")
     retries = tables.counts().where(F.col("writer").startswith(RETRY)).select(F.col("batch").alias("batch_id"))
     recovered = log.join(retries, "batch_id", "left_semi").select("seq")
-    waiting = waiting.join(superseded.unionByName(recovered), "seq", "left_anti")
-    waiting = tables.store.materialize("waiting", waiting.select("seq", "value"))
+    waiting = store.materialize("waiting", waiting.join(superseded.unionByName(recovered).distinct(), "seq", "left_anti"))
     attempts = cat.branch_attempts(waiting)
     nothing = attempts.select("seq", "key").where(F.lit(False))
     decisions = cat.product_existence(attempts, nothing, tables.read("product", attempts), Buckets.measure([waiting], "seq"))
@@ -65,7 +64,7 @@ def dropped_command_retry(spark: SparkSession, data_dir: str, folder: str | None
     """
     tables = stored_catalog(spark, data_dir, Store.at(spark, folder, "dropped_command_retry"), audit=True)
     batch = tables.next_batch()
-    merge_changes(tables, {"product": recovered_changes(tables, logs.read_commands(spark, data_dir, "product"))}, f"{RETRY}{batch}")
+    merge_changes(tables, {"product": recovered_changes(tables)}, f"{RETRY}{batch}")
     changes = tables.store.changelog_batch("product", batch)
     return changes.select(
         "seq", "key", *[F.col(f"value.{c}").alias(c) for c in ("id", "name", "status")],

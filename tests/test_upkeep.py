@@ -7,8 +7,9 @@ from conftest import data_dir
 from helpers import read_log, read_prior
 
 import model
-from keyfold.jobs import io, upkeep
+from keyfold.jobs import core, io, upkeep
 from keyfold.plans import catalog as cat
+from keyfold.plans.merge import audited, dropped
 from keyfold.sources import logs, uploads
 from keyfold.sources.publish import CommandLogs
 from keyfold.sources.store import Store
@@ -96,6 +97,14 @@ def test_dropped_commands_are_recovered_once(spark, sf, scratch):
     assert {r["key"]: r["value"]["status"] for r in table.collect()} == {k: v["status"] for k, v in m.products.items()}
 
 
+def test_dropped_commands_are_kept_with_their_decisions(spark, sf, scratch):
+    tables = core.stored_catalog(spark, sf[0], Store(spark, scratch), audit=True)
+    missed = audited(tables).where("entity = 'product' and outcome in ('unknown_brand', 'unknown_category')")
+    want = {r["seq"] for r in missed.collect()}
+    want = {seq: value for seq, _, value in sf[1]["product"] if seq in want and value["status"] == cat.PENDING}
+    assert want and sorted((r["seq"], r["value"].asDict(True)) for r in dropped(tables).collect()) == sorted(want.items())
+
+
 def test_copies_are_refreshed_once(spark, sf, scratch):
     d, commands, prior = sf
     m, want, changed = model.run(commands, prior), {}, 0
